@@ -44,20 +44,21 @@ def forecast_skeleton(keys: DataFrame, run_ts: datetime, months: int = 18) -> Da
     )
 
 
-def pivot_months(long: DataFrame, months: int = 18, value: str = "quantity") -> DataFrame:
-    """One column per bucket from long (key, bucket, value) rows, at most one per key and bucket.
+def pivot_months(long: DataFrame, months: int = 18, value: str = "quantity", agg=F.first) -> DataFrame:
+    """One column per bucket from long (key, bucket, value) rows, combined with ``agg``.
 
-    Buckets without a row are NULL. Given the value list, Spark plans this as a
-    single aggregation with one conditional aggregate per month.
+    Buckets without a row are NULL. The pivot is written as one conditional
+    aggregate per month in a single aggregation by key, so it costs one
+    shuffle of partially aggregated rows (``DataFrame.pivot`` would group by
+    key and bucket first and shuffle twice).
     """
-    return (
-        long.groupBy(*LONG_KEY)
-        .pivot("bucket", list(range(months + 1)))
-        .agg(F.first(value))
-        .select(
-            *[F.col(a).alias(b) for a, b in zip(LONG_KEY, FORECAST_KEY)],
-            *[F.col(str(n)).alias(month_column(n)) for n in range(months + 1)],
-        )
+    def cell(n: int):
+        picked = F.when(F.col("bucket") == n, F.col(value))
+        return (agg(picked, ignorenulls=True) if agg is F.first else agg(picked)).alias(month_column(n))
+
+    return long.groupBy(*LONG_KEY).agg(*[cell(n) for n in range(months + 1)]).select(
+        *[F.col(a).alias(b) for a, b in zip(LONG_KEY, FORECAST_KEY)],
+        *[month_column(n) for n in range(months + 1)],
     )
 
 
@@ -75,8 +76,13 @@ def unpivot_months(wide: DataFrame, months: int = 18) -> DataFrame:
 
 
 def sales_wide(t: sales.SalesTables, as_of: date, months: int = 18) -> DataFrame:
-    """Open sales of matchable keys pivoted to one column per bucket."""
-    return pivot_months(sales.open_sales(t, as_of, months, matchable_only=True), months)
+    """Open sales of matchable keys, one column per bucket (NULL when the bucket has none).
+
+    The netted groups are summed per bucket inside the pivot, so the second
+    netting stage and the pivot are a single aggregation by key.
+    """
+    groups = sales.netted_groups(t, as_of, months, matchable_only=True)
+    return pivot_months(groups, months, value="open", agg=F.sum)
 
 
 def demand_forecast(

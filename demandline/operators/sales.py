@@ -140,22 +140,38 @@ def sales_quantities(net_open: DataFrame) -> DataFrame:
     )
 
 
-def open_sales(
+def netted_groups(
     t: SalesTables, as_of: date, months: int = 18, matchable_only: bool = False
 ) -> DataFrame:
-    """Netted open sales quantity per sales key and bucket (0..months), unclamped.
+    """First netting stage over the extract: open quantity per key, bucket and delivered amount.
 
-    With ``matchable_only`` keys with a NULL part are dropped before any
-    shuffle, since they can never match a forecast key.
+    The delivered total is a property of the item, so it is attached to the
+    lines before they are deduplicated: the join and the ``distinct`` then both
+    work on the item key, and on a cluster they share one partitioning by item
+    instead of shuffling the lines twice. With ``matchable_only`` keys with a
+    NULL part, which can never match a forecast key, are dropped at the scan.
     """
     vbap = t.vbap
     if matchable_only:
         vbap = vbap.where(F.col("werks").isNotNull() & F.col("matnr").isNotNull() & F.col("bedae").isNotNull())
-    lines = schedule_line_month_buckets(
-        t.vbak, vbap, t.vbup, t.vbep, as_of, months, keep_multiplicity=False
-    )
+    lines = schedule_line_month_buckets(t.vbak, vbap, t.vbup, t.vbep, as_of, months, keep_multiplicity=False)
     delivered = delivered_quantity(t.lips, t.likp)
-    return sales_quantities(net_open_quantity(distinct_schedule_quantities(lines), delivered))
+    distinct_lines = (
+        attach_delivered(lines.select(*SALES_KEY, "bucket", *ITEM, "wmeng"), delivered)
+        .select(*[F.col(k).alias(v) for k, v in KEY_ALIASES.items()], "bucket", *ITEM, "wmeng", "delivered")
+        .distinct()
+    )
+    return (
+        distinct_lines.groupBy("location", "material", "demand_type", "bucket", "delivered")
+        .agg(qty(F.sum("wmeng") - F.col("delivered")).alias("open"))
+    )
+
+
+def open_sales(
+    t: SalesTables, as_of: date, months: int = 18, matchable_only: bool = False
+) -> DataFrame:
+    """Netted open sales quantity per sales key and bucket (0..months), unclamped."""
+    return sales_quantities(netted_groups(t, as_of, months, matchable_only))
 
 
 def sales_backlog(t: SalesTables, as_of: date) -> DataFrame:
