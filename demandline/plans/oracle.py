@@ -1,6 +1,6 @@
 """DuckDB SQL that states the result of a job, for testing the Spark plans.
 
-Each ``sql/<job>.sql`` file is a query over the extract tables registered as
+Each ``sql/<job>.sql`` file (here and beside the streaming jobs) is a query over the extract tables registered as
 views under their own names (``resb``, ``vbak`` ...), for the planning date of
 the bundled extract. The SQL is shaped differently from the Spark plans (a
 calendar table joined by date range, correlated lookups, a recursive CTE for
@@ -15,6 +15,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+STATEMENT_DIRS = [SQL_DIR, Path(__file__).parents[1] / "streaming" / "sql"]
 FRAGMENT = re.compile(r"\{\{(\w+)\}\}")
 
 
@@ -24,4 +25,4 @@ def expand(text: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Job name -> SQL text, for every job that has a SQL statement of its result."""
-    return {p.stem: expand(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
+    return {p.stem: expand(p.read_text()) for d in STATEMENT_DIRS for p in sorted(d.glob("*.sql"))}
