@@ -1,6 +1,6 @@
 """Line of balance: roll projected stock forward day by day.
 
-The source walks the future dates with a cursor. On the planning date the
+The roll-forward is defined day by day. On the planning date the
 closing balance is actual stock plus the day's net flow; on each later day the
 opening balance is looked up from the previous calendar day's closing balance of
 the same material and location, and the closing balance adds the day's flow.
@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandline.functions.quantities import net_flow, qty
+from demandline.operators.updates import update_from_lookup
 from demandline.schemas import LOB_COLUMNS
 
 KEY = ["material", "location"]
@@ -86,21 +87,13 @@ def opening_balance(lob: DataFrame, as_of: date) -> DataFrame:
     """Opening balance of each row after the planning date from the stored
     closing balance of its key on the previous day; fails where that day holds
     two different stored closing balances."""
-    prior = (
-        lob.where(_key_known() & F.col("z_date").isNotNull())
-        .groupBy("material", "location", F.date_add("z_date", 1).alias("z_date"))
-        .agg(
-            F.min("z_end").alias("lo"), F.max("z_end").alias("hi"),
-            F.count("z_end").alias("known"), F.count(F.lit(1)).alias("rows"),
-        )
+    prior = lob.where(_key_known() & F.col("z_date").isNotNull()).select(
+        *KEY, F.date_add("z_date", 1).alias("z_date"), "z_end"
     )
     rows = lob.where(F.col("z_date") > F.lit(as_of)).select(*DAY_KEY)
-    conflict = _multi_valued(F.col("lo"), F.col("hi"), F.col("known"), F.col("rows"))
-    return rows.join(prior, DAY_KEY, "left").select(
-        *DAY_KEY,
-        F.when(conflict, F.raise_error(F.lit(CONFLICT_MESSAGE))).otherwise(F.col("lo")).cast("decimal(18,3)")
-        .alias("z_start"),
-    )
+    return update_from_lookup(
+        rows, prior, DAY_KEY, "z_start", value="z_end", message=CONFLICT_MESSAGE
+    ).select(*DAY_KEY, qty("z_start").alias("z_start"))
 
 
 def _future_rows(lob: DataFrame, as_of: date) -> DataFrame:

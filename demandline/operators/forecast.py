@@ -1,13 +1,13 @@
 """Assembly of the monthly demand forecast.
 
-The source fills the forecast month by month: it seeds one row per key, then
-for each month runs a production update, a sales update that overwrites it, and
-a clamp. No month reads another, so the whole loop is one grouped pass here:
+The forecast is defined month by month: one row per seed key, then for each
+month a production figure, a sales figure that replaces it, and a clamp at
+zero. No month reads another, so all months are computed in one grouped pass:
 long ``(key, bucket, quantity)`` rows are pivoted once, with an explicit value
 list so that the pivot needs no extra job and keeps empty months, and joined
 to the seed keys.
 
-``combine="overwrite"`` reproduces the source, where open sales replace the
+``combine="overwrite"`` is the standard rule, where open sales replace the
 production figures and production only decides which keys exist.
 ``combine="sum"`` adds production to sales before the clamp.
 """

@@ -108,7 +108,7 @@ def production_quantities(resb: DataFrame, as_of: date, months: int = 18) -> Dat
     """Open requirement quantity per key and bucket (0..months), unclamped.
 
     One aggregate serves the backlog (bucket 0) and the monthly quantities;
-    repeated rows count each time, as the source sums them.
+    repeated rows count each time they occur.
     """
     return (
         requirement_month_buckets(resb, as_of, months)
@@ -143,7 +143,7 @@ def seeded_production(resb: DataFrame, as_of: date, months: int = 18) -> DataFra
     whether the key is seeded and its 19 conditional sums. Every seed line has
     a bucket, because the seed window ends inside the last bucket. Cells are 0
     when the key has no line in the bucket or a NULL key part (a NULL part never
-    matches in the source's correlated lookup). Columns: forecast key, ``p0`` ..
+    matches a key with plain equality). Columns: forecast key, ``p0`` ..
     ``p{months}``.
     """
     lines = (

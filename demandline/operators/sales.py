@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from demandline.functions import calendar as cal
 from demandline.functions.quantities import qty, zero_qty
+from demandline.operators.updates import update_from_lookup
 
 ITEM = ["vbeln", "posnr"]
 SALES_KEY = ["werks", "matnr", "bedae"]
@@ -108,9 +109,7 @@ def delivered_quantity(lips: DataFrame, likp: DataFrame) -> DataFrame:
 
 def attach_delivered(lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """Give each line its item's delivered total, 0 when there is none."""
-    return lines.join(delivered, ITEM, "left").withColumn(
-        "delivered", F.coalesce(F.col("delivered"), zero_qty())
-    )
+    return update_from_lookup(lines, delivered, ITEM, "delivered", default=zero_qty(), unique=True)
 
 
 def distinct_schedule_quantities(bucketed_lines: DataFrame) -> DataFrame:

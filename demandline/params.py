@@ -1,8 +1,8 @@
 """Run parameters shared by the planning jobs.
 
-The source scripts read the clock in every statement; here the planning date and
-the load timestamp are fixed once per run so that every part of a run agrees on
-them and a rerun reproduces the same table.
+The planning date and the load timestamp are fixed once per run, not read from
+the clock in each step, so that every part of a run agrees on them (even across
+midnight) and a rerun reproduces the same table.
 """
 
 from __future__ import annotations

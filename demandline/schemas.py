@@ -83,7 +83,7 @@ FORECAST_KEY = ["LOCATION", "MATERIAL", "DEMAND_TYPE"]
 def month_column(n: int) -> str:
     """Storage name of forecast month column ``n``.
 
-    The source table labels month ``n`` as ``Current_Month+n``; a ``+`` is not
+    Month ``n`` is labelled ``Current_Month+n`` in reports; a ``+`` is not
     a portable column name, so the stored table uses ``Current_Month_n``.
     """
     return "Current_Month" if n == 0 else f"Current_Month_{n}"

@@ -1,10 +1,12 @@
 """Schema-checked reads of the planning extract.
 
 Parquet files carry their own schema. Reading them with a declared schema alone
-would silently turn a missing or renamed column into NULLs, so each read first
-checks the stored schema of the needed columns, then reads with the declared
-schema so that downstream plans see exactly the declared types. Selecting the
-needed columns up front lets Catalyst prune the scan to them.
+would silently turn a missing or renamed column into NULLs, so each read checks
+the stored type of every needed column against the declared one and fails on a
+difference; after that check the stored columns are exactly the declared ones.
+The table's files are listed once per read (on a large table the listing, not
+the footer, is the cost), and selecting the needed columns up front lets
+Catalyst prune the scan to them.
 """
 
 from __future__ import annotations
@@ -48,13 +50,19 @@ def read_table(
     Raises :class:`SchemaMismatch` when a needed column is missing or stored
     with another type.
     """
+    return checked_columns(spark.read.parquet(path), schema, columns)
+
+
+def checked_columns(
+    stored: DataFrame, schema: StructType, columns: Iterable[str] | None = None
+) -> DataFrame:
+    """``columns`` of an already opened table, after checking them against ``schema``."""
     needed = list(columns) if columns is not None else [f.name for f in schema.fields]
     unknown = [c for c in needed if c not in schema.fieldNames()]
     if unknown:
         raise SchemaMismatch(f"columns not in the declared schema: {unknown}")
-    check_schema(spark.read.parquet(path).schema, schema, needed)
-    declared = StructType([schema[c] for c in needed])
-    return spark.read.schema(declared).parquet(path)
+    check_schema(stored.schema, schema, needed)
+    return stored.select(*needed)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -74,12 +82,16 @@ class Extract:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
 
     def table(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-        return load(self.spark, self.folder, name, columns)
+        """Table ``name`` with its declared types; its files are listed once per extract."""
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return checked_columns(self._opened[name], schemas.TABLES[name], columns)
 
     @property
     def resb(self) -> DataFrame:
