@@ -97,10 +97,16 @@ def delivered_quantity(lips: DataFrame, likp: DataFrame) -> DataFrame:
     multiplying rows, however often a header repeats.
     """
     header_copies = likp.groupBy("vbeln").agg(F.count(F.lit(1)).alias("copies"))
-    return (
+    # Lines are summed per delivery and item first: copies of a line collapse
+    # map-side, so a delivery holding a large share of the lines reaches the
+    # join as one row per item.
+    per_delivery = (
         lips.where(F.col("vgbel").isNotNull() & F.col("vgpos").isNotNull())
-        .select("vbeln", "vgbel", "vgpos", "lfimg")
-        .join(header_copies, "vbeln", "inner")
+        .groupBy("vbeln", "vgbel", "vgpos")
+        .agg(F.sum("lfimg").alias("lfimg"))
+    )
+    return (
+        per_delivery.join(header_copies, "vbeln", "inner")
         .groupBy("vgbel", "vgpos")
         .agg(qty(F.sum(F.col("lfimg") * F.col("copies"))).alias("delivered"))
         .select(F.col("vgbel").alias("vbeln"), F.col("vgpos").alias("posnr"), "delivered")
@@ -144,22 +150,28 @@ def netted_groups(
 ) -> DataFrame:
     """First netting stage over the extract: open quantity per key, bucket and delivered amount.
 
-    The delivered total is a property of the item, so it is attached to the
-    lines before they are deduplicated: the join and the ``distinct`` then both
-    work on the item key, and on a cluster they share one partitioning by item
-    instead of shuffling the lines twice. With ``matchable_only`` keys with a
-    NULL part, which can never match a forecast key, are dropped at the scan.
+    Only distinct (key, bucket, item, quantity) lines count, so both sides are
+    reduced before they meet: schedule lines to distinct (item, bucket,
+    quantity) and open items to distinct (item, key). Copies of a line or of
+    an item collapse map-side, before any shuffle, and the join of the two
+    yields each distinct line exactly once without a ``distinct`` after it.
+    The delivered total is a property of the item and is attached by item.
+    With ``matchable_only`` keys with a NULL part, which can never match a
+    forecast key, are dropped at the scan.
     """
     vbap = t.vbap
     if matchable_only:
         vbap = vbap.where(F.col("werks").isNotNull() & F.col("matnr").isNotNull() & F.col("bedae").isNotNull())
-    lines = schedule_line_month_buckets(t.vbak, vbap, t.vbup, t.vbep, as_of, months, keep_multiplicity=False)
-    delivered = delivered_quantity(t.lips, t.likp)
-    distinct_lines = (
-        attach_delivered(lines.select(*SALES_KEY, "bucket", *ITEM, "wmeng"), delivered)
-        .select(*[F.col(k).alias(v) for k, v in KEY_ALIASES.items()], "bucket", *ITEM, "wmeng", "delivered")
+    lines = (
+        t.vbep.where(cal.in_horizon("mbdat", as_of, months))
+        .select(*ITEM, cal.month_bucket("mbdat", as_of, months).alias("bucket"), "wmeng")
         .distinct()
     )
+    items = open_items(t.vbak, vbap, t.vbup, keep_multiplicity=False).distinct()
+    delivered = delivered_quantity(t.lips, t.likp)
+    distinct_lines = attach_delivered(lines.join(items, ITEM, "inner"), delivered).select(
+        *[F.col(k).alias(v) for k, v in KEY_ALIASES.items()], "bucket", *ITEM, "wmeng", "delivered"
+    )
     return (
         distinct_lines.groupBy("location", "material", "demand_type", "bucket", "delivered")
         .agg(qty(F.sum("wmeng") - F.col("delivered")).alias("open"))
