@@ -52,10 +52,10 @@ def update_from_lookup(
     Several lookup rows with one value for a key count as one. Several
     different values (NULL counting as a value) make reading the updated
     column fail with ``message``, since the lookup has no single answer. The
-    lookup is reduced to one row per key by a decomposable aggregation before the join, so a hot
-    key is combined map-side and never multiplies the updated rows. With
-    ``unique=True`` the caller guarantees one lookup row per key and the
-    reduction is skipped.
+    lookup is reduced to one row per key by a decomposable aggregation before
+    the join, so a hot key is combined map-side and never multiplies the
+    updated rows. With ``unique=True`` the caller guarantees one lookup row
+    per key and the reduction is skipped.
     """
     value = value or column
     if unique:
