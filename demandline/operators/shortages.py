@@ -89,3 +89,20 @@ def balance_by_location_day(lob: DataFrame, as_of: date) -> DataFrame:
         F.count(F.when(F.col("z_end") < 0, F.lit(1))).alias("short"),
         qty(F.sum("z_end")).alias("total_end"),
     )
+
+
+def projection_coverage(lob: DataFrame, as_of: date) -> DataFrame:
+    """Per plant: material series in the projection, how many stay known to their
+    last day, and that share.
+
+    A series is a material and location with days on or after the planning
+    date. Its balance is known to the end when every one of its days has a
+    known closing balance (an unknown day makes all later ones unknown).
+    """
+    summary = balance_summary(lob, as_of)
+    covered = F.count(F.when(F.col("known_days") == F.col("days"), F.lit(1)))
+    return (
+        summary.groupBy("location")
+        .agg(F.count(F.lit(1)).alias("series"), covered.alias("covered"))
+        .withColumn("share", (F.col("covered") / F.col("series")).cast("double"))
+    )

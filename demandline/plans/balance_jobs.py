@@ -97,6 +97,11 @@ def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
     return shortages.balance_summary(_lob(spark, folder), EXTRACT_RUN.as_of)
 
 
+def balance_projection_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plant, the share of material series whose balance stays known to the end."""
+    return shortages.projection_coverage(_lob(spark, folder), EXTRACT_RUN.as_of)
+
+
 def balance_by_location_day(spark: SparkSession, folder: str) -> DataFrame:
     return shortages.balance_by_location_day(_lob(spark, folder), EXTRACT_RUN.as_of)
 

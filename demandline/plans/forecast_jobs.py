@@ -96,6 +96,19 @@ def forecast_by_location_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def forecast_by_demand_type_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast open demand per demand type and month, with the keys behind it.
+
+    Puts demand types (make-to-order against make-to-stock, for example) side
+    by side month by month.
+    """
+    run = EXTRACT_RUN
+    long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
+    return long.groupBy("demand_type", "bucket", "month_start").agg(
+        F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("keys")
+    )
+
+
 def forecast_by_material_month(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast open demand per material and bucket across plants and demand types."""
     run = EXTRACT_RUN
