@@ -66,9 +66,17 @@ def forecast_merge_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_forecast(table: sinks.SnapshotTable, new: DataFrame, inputs=()) -> DataFrame:
-    """Merge a recomputed forecast into a stored forecast table."""
+    """Merge a recomputed forecast into a stored forecast table.
+
+    The recomputed rows are read twice (to find changed keys and to take their
+    rows), so they are first materialised once with a reliable checkpoint in
+    the session's shared checkpoint folder; that also cuts the lineage, so a
+    lost executor does not rerun the whole forecast.
+    """
     if not table.exists():
         return sinks.merge_by_key(table, new, FORECAST_KEY, inputs=inputs)
+    sinks.work_dir(new.sparkSession)
+    new = new.checkpoint()
     old = table.read()
     changes = sinks.merge_changes(old, new, FORECAST_KEY)
     upsert_keys = changes.where(F.col("change").isin("insert", "update"))
