@@ -1,0 +1,36 @@
+"""Top-k rows per group without putting a whole group in one task.
+
+A window partitioned by the group alone sorts every row of a group in one
+task, so a group holding a large share of the rows becomes one huge task. Here
+the top k are first taken within sub-groups (the group plus a hash of a column
+that varies within it, ``spread`` ways), then among the at most ``k * spread``
+winners of each group. Every row of the overall top k is also in the top k of
+its sub-group, so the result is exact.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_k_per_group(
+    df: DataFrame, group: list[str], order: list[Column], k: int, spread_by: list[str], spread: int = 32,
+    rank: str = "rank",
+) -> DataFrame:
+    """Rows ranked 1..k within each ``group`` by ``order``, with a ``rank`` column.
+
+    ``order`` must be a total order within a group (add a tie-breaking column)
+    for the ranks to be deterministic. ``spread_by`` names the columns whose
+    hash splits a group into ``spread`` sub-groups.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(spread)).alias("_part")
+    first = (
+        df.withColumn("_part", part)
+        .withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order)))
+        .where(F.col("_r") <= k)
+        .drop("_part", "_r")
+    )
+    return first.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(
+        F.col(rank) <= k
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from demandline.functions import calendar as cal
 from demandline.operators import forecast, production, quality, sales
+from demandline.operators.ranking import top_k_per_group
 from demandline.params import EXTRACT_RUN, PlanningRun
 from demandline.schemas import FORECAST_KEY, QTY, month_label
 from demandline.sources import sinks
@@ -126,19 +127,15 @@ def forecast_by_material_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_open_demand_materials(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Per plant, the materials with the most forecast open demand over the horizon."""
-    from pyspark.sql import Window
-
     run = EXTRACT_RUN
     long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
     totals = (
         long.groupBy("location", "material").agg(F.sum("quantity").alias("total"))
         .where(F.col("total") > 0)
     )
-    order = Window.partitionBy("location").orderBy(F.col("total").desc(), F.col("material").asc_nulls_last())
-    return (
-        totals.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= top)
-        .select("location", F.col("rank").cast("int"), "material", F.col("total").cast(QTY).alias("total"))
+    order = [F.col("total").desc(), F.col("material").asc_nulls_last()]
+    return top_k_per_group(totals, ["location"], order, top, spread_by=["material"]).select(
+        "location", F.col("rank").cast("int"), "material", F.col("total").cast(QTY).alias("total")
     )
 
 
