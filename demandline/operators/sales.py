@@ -45,25 +45,33 @@ def open_items(vbak: DataFrame, vbap: DataFrame, vbup: DataFrame, keep_multiplic
     """Order items with a header and an open status (exactly 'A' or 'B').
 
     With ``keep_multiplicity`` every matching header and status row counts, as an
-    inner join does; otherwise the header and status only filter (semi joins),
-    which is enough wherever the result is deduplicated later.
+    inner join does; otherwise the header and status only filter (semi joins)
+    and copies of an item collapse to one row, which is enough wherever the
+    result is deduplicated later and keeps copies from multiplying joins.
     """
     how = "inner" if keep_multiplicity else "left_semi"
     status = vbup.where(F.col("gbsta").isin(*OPEN_STATUS)).select(*ITEM)
     headers = vbak.select("vbeln")
-    return (
+    items = (
         vbap.select(*ITEM, *SALES_KEY)
         .join(status, ITEM, how)
         .join(headers, "vbeln", how)
     )
+    return items if keep_multiplicity else items.distinct()
 
 
 def open_schedule_lines(
     vbak: DataFrame, vbap: DataFrame, vbup: DataFrame, vbep: DataFrame, keep_multiplicity: bool = True
 ) -> DataFrame:
-    """Schedule lines of open items, carrying the item's demand key; no date filter."""
+    """Schedule lines of open items, carrying the item's demand key; no date filter.
+
+    Without ``keep_multiplicity`` copies of a schedule line also collapse to one
+    row before the join.
+    """
     items = open_items(vbak, vbap, vbup, keep_multiplicity)
     lines = vbep.select(*ITEM, "etenr", "mbdat", "wmeng")
+    if not keep_multiplicity:
+        lines = lines.distinct()
     return lines.join(items, ITEM, "inner").select(
         *ITEM, "etenr", *SALES_KEY, "mbdat", "wmeng"
     )
@@ -167,7 +175,7 @@ def netted_groups(
         .select(*ITEM, cal.month_bucket("mbdat", as_of, months).alias("bucket"), "wmeng")
         .distinct()
     )
-    items = open_items(t.vbak, vbap, t.vbup, keep_multiplicity=False).distinct()
+    items = open_items(t.vbak, vbap, t.vbup, keep_multiplicity=False)
     delivered = delivered_quantity(t.lips, t.likp)
     distinct_lines = attach_delivered(lines.join(items, ITEM, "inner"), delivered).select(
         *[F.col(k).alias(v) for k, v in KEY_ALIASES.items()], "bucket", *ITEM, "wmeng", "delivered"
