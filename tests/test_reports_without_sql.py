@@ -64,3 +64,17 @@ def test_merge_refresh_round_trip(spark, sf001):
     again = Counter(map(tuple, forecast_jobs.forecast_merge_refresh(spark, sf001).collect()))
     assert first == want
     assert again == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_distinct_materials_within_five_percent(spark, data_root, folder_name):
+    x = Extract(spark, str(data_root / folder_name))
+    got = {r["location"]: r["materials"] for r in approx.approx_distinct_materials_by_location(x.resb).collect()}
+    exact: dict = {}
+    for w, m in x.resb.select("werks", "matnr").collect():
+        exact.setdefault(w, set())
+        if m is not None:
+            exact[w].add(m)
+    assert set(got) == set(exact)
+    for loc, materials in exact.items():
+        assert abs(got[loc] - len(materials)) <= 0.05 * len(materials), loc
