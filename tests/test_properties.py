@@ -198,3 +198,15 @@ def test_top_k_per_group_equals_sorting_each_group(spark, rows, k):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:k]
         want += [r + (i + 1,) for i, r in enumerate(ranked)]
     assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+
+
+def test_forecast_scans_are_filtered_and_pruned(spark, sf001):
+    plan = forecast_jobs.compute_forecast(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    resb_scans = [line for line in plan.splitlines() if "resb.parquet" in line]
+    assert resb_scans
+    for scan in resb_scans:
+        assert "PushedFilters: [" in scan and "bdter" in scan.split("PushedFilters: [")[1]
+        read = scan.split("ReadSchema: struct<")[1]
+        assert "rsnum" not in read and "rspos" not in read  # not used by the forecast
+    vbep_scans = [line for line in plan.splitlines() if "vbep.parquet" in line]
+    assert vbep_scans and all("LessThanOrEqual(mbdat" in s for s in vbep_scans)
