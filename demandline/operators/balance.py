@@ -96,6 +96,26 @@ def opening_balance(lob: DataFrame, as_of: date) -> DataFrame:
     ).select(*DAY_KEY, qty("z_start").alias("z_start"))
 
 
+def stored_balance_conflicts(lob: DataFrame, as_of: date) -> DataFrame:
+    """Days after the planning date whose previous day stores two or more
+    different closing balances of the key (NULL counting as one value).
+
+    These are the rows :func:`opening_balance` refuses; listing them lets the
+    stored table be corrected instead of the lookup failing. Columns: key,
+    ``z_date`` and ``stored_values`` (how many different values).
+    """
+    prior = (
+        lob.where(_key_known() & F.col("z_date").isNotNull())
+        .groupBy("material", "location", F.date_add("z_date", 1).alias("z_date"))
+        .agg((F.count_distinct("z_end") + F.max(F.col("z_end").isNull().cast("int"))).alias("stored_values"))
+        .where(F.col("stored_values") >= 2)
+    )
+    days = lob.where(_key_known() & (F.col("z_date") > F.lit(as_of))).select(*DAY_KEY)
+    return prior.join(days, DAY_KEY, "left_semi").select(
+        *DAY_KEY, F.col("stored_values").cast("long").alias("stored_values")
+    )
+
+
 def _future_rows(lob: DataFrame, as_of: date) -> DataFrame:
     """Rows on or after the planning date with their day index, net flow and step."""
     day = _day(as_of)

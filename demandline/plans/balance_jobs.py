@@ -62,6 +62,11 @@ def opening_balance(spark: SparkSession, folder: str) -> DataFrame:
     return balance.opening_balance(_lob(spark, folder), EXTRACT_RUN.as_of)
 
 
+def stored_balance_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation: days whose previous day stores conflicting closing balances."""
+    return balance.stored_balance_conflicts(_lob(spark, folder), EXTRACT_RUN.as_of)
+
+
 def prior_day_closing(spark: SparkSession, folder: str) -> DataFrame:
     return balance.prior_day_closing(_lob(spark, folder))
 

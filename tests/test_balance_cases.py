@@ -133,3 +133,17 @@ def test_opening_balance_fails_on_conflicting_stored_balances(spark):
     df = balance.opening_balance(spark.createDataFrame(rows, schemas.LOB_DAYS), AS_OF)
     with pytest.raises(Exception, match="conflicting closing balances"):
         df.collect()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_opening_balance_fails_exactly_where_stored_conflicts_are_listed(spark, data_root, folder_name):
+    from demandline.sources.tables import Extract
+
+    lob = Extract(spark, str(data_root / folder_name)).lob_days
+    as_of = date(2025, 6, 15)
+    listed = balance.stored_balance_conflicts(lob, as_of).count()
+    if listed:
+        with pytest.raises(Exception, match="conflicting closing balances"):
+            balance.opening_balance(lob, as_of).collect()
+    else:
+        balance.opening_balance(lob, as_of).collect()
