@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandline.llm import byte_pairs, credentials, decontaminate, languages
+from demandline.llm import byte_pairs, credentials, decontaminate, doubling, languages, repeated_bytes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -38,3 +38,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document; one fold in five is held out from learning."""
     return languages.language_report(_table(spark, folder, "documents"))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when long repeated byte strings are removed."""
+    return repeated_bytes.repeat_digest(_table(spark, folder, "documents"))
+
+
+def repeated_word_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when long repeated word sequences are removed."""
+    return doubling.repeat_digest(_table(spark, folder, "documents"))

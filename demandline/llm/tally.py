@@ -3,8 +3,9 @@
 Documents are dealt to *shards* of a bounded size. A shard gathers its own keys,
 each once with its count, and sends them in packed arrays to *buckets* of the
 key space. A bucket adds the counts up and answers every shard. However
-frequent a key is, each shard sends it once, so no bucket is larger for it, and
-no row is made for a single key or pair.
+frequent a key is, each shard sends it once, so no bucket grows with it, and no
+row is made for a single key or pair. A shard can also leave itself a note, such
+as the candidates that are left, and finds it beside the answers on its next visit.
 """
 
 from __future__ import annotations
@@ -16,97 +17,102 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from demandline.llm.textarrays import ranges
+
 SHARD_BYTES = 12 << 20
-REQUEST = "shard int, bucket int, level int, keys binary, counts binary"
-ANSWER = "shard int, bucket int, level int, totals binary"
 
-#: Set in an answer for the one shard, of those that hold a key, that speaks for it.
-SPEAKER = np.uint32(1 << 31)
+ROWS = "shard int, bucket int, keys binary, counts binary"
+"""Requests have keys and counts, answers only counts, and notes only keys."""
+
+_SCHEMA = pa.schema([("shard", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
+Work = Callable[[int, pa.Table, pa.Table], pa.Table]
 
-def sharded(docs: DataFrame, doc_id: str, text: str, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
+
+def sharded(docs: DataFrame, doc_id: str, text: str) -> tuple[DataFrame, int]:
     """The documents as (shard, doc_id, text) and the number of shards, which follows the size of the texts."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n = max(1, -(-total // shard_bytes))
+    n = max(1, -(-total // SHARD_BYTES))
     shard = F.pmod(F.xxhash64(doc_id, text), F.lit(n)).cast("int")
     return docs.select(shard.alias("shard"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), n
 
 
-def _bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each bucket begins in sorted keys; buckets are equal ranges of the key space."""
-    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys, each once, and how often each occurs."""
+    ordered = np.sort(keys)
+    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+    return ordered[start], np.diff(np.append(start, len(ordered)))
 
 
-def request(shard: int, level: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
-    """Rows that ask for the totals of sorted, distinct keys."""
-    at = _bounds(keys, buckets)
-    some = [b for b in range(buckets) if at[b] < at[b + 1]]
-    counts = counts.astype(np.uint32)
-    return pa.table({
-        "shard": pa.array([shard] * len(some), pa.int32()),
-        "bucket": pa.array(some, pa.int32()),
-        "level": pa.array([level] * len(some), pa.int32()),
-        "keys": pa.array([keys[at[b] : at[b + 1]].tobytes() for b in some], pa.binary()),
-        "counts": pa.array([counts[at[b] : at[b + 1]].tobytes() for b in some], pa.binary()),
-    })
+def request(shard: int, shards: int, keys: np.ndarray, counts: np.ndarray, kind: type = np.uint8, note: bytes | None = None) -> pa.Table:
+    """Rows that ask for the totals of sorted, distinct keys; ``kind`` holds a total, which stops at its largest value."""
+    edges = np.array([(b << 64) // shards for b in range(1, shards)], np.uint64)
+    at = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+    some = [b for b in range(shards) if at[b] < at[b + 1]]
+    counts = np.minimum(counts, np.iinfo(kind).max).astype(kind)
+    rows = [(shard, b, keys[at[b] : at[b + 1]].tobytes(), counts[at[b] : at[b + 1]].tobytes()) for b in some]
+    if note is not None:
+        rows.append((shard, shard, note, None))
+    return pa.table(list(zip(*rows)) if rows else [[]] * 4, schema=_SCHEMA)
 
 
-def answers(table: pa.Table, level: int, size: int) -> np.ndarray:
-    """The totals of the keys that this shard asked for at ``level``, in their order."""
-    rows = table.filter(pc.equal(table["level"], level)).sort_by("bucket") if len(table) else table
-    got = np.frombuffer(b"".join(x.as_py() for x in rows["totals"]), np.uint32)
+def answers(table: pa.Table, size: int, kind: type = np.uint8) -> np.ndarray:
+    """The totals of all ``size`` keys that this shard asked for, in their order."""
+    rows = table.filter(pc.is_valid(table["counts"])).sort_by("bucket")
+    got = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), kind)
     if len(got) != size:
-        raise ValueError(f"{len(got)} answers to {size} keys: the documents of a shard changed between two readings")
+        raise ValueError(f"{len(got)} answers to {size} keys: a shard's documents changed between two readings")
     return got
 
 
+def note(table: pa.Table) -> bytes | None:
+    """What this shard noted with its last request."""
+    found = table.filter(pc.is_null(table["counts"]))["keys"]
+    return found[0].as_py() if len(found) else None
+
+
 def totals(requests: DataFrame) -> DataFrame:
-    """One answer to each request: the sum of every key's counts over all shards."""
-    return requests.groupBy("bucket").applyInArrow(_add_up, ANSWER)
+    """An answer to each request: the sum of every key's counts over all shards. Notes pass."""
+    return requests.groupBy("bucket").applyInArrow(_add_up, ROWS)
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    table = table.sort_by([("level", "ascending"), ("shard", "ascending")])
-    out: list[bytes] = []
-    level = table["level"].to_numpy()
-    for a in np.unique(level):
-        rows = table.filter(pc.equal(table["level"], int(a)))
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in rows["keys"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in rows["counts"]])
-        joined = np.concatenate(keys)
-        order = np.argsort(joined, kind="stable")
-        ordered = joined[order]
-        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        start = np.flatnonzero(new)
-        total = np.minimum(np.add.reduceat(counts[order].astype(np.int64), start), int(SPEAKER) - 1).astype(np.uint32)
-        answer = np.empty(len(joined), np.uint32)
-        answer[order] = np.repeat(total, np.diff(np.append(start, len(joined))))
-        answer[order[start]] |= SPEAKER
-        at = np.cumsum([0, *map(len, keys)])
-        out += [answer[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]
-    return table.select(["shard", "bucket", "level"]).append_column("totals", pa.array(out, pa.binary()))
-
-
-def ask(texts: DataFrame, gather: Callable[[int, pa.Table, pa.Table | None], pa.Table], known: DataFrame | None = None) -> DataFrame:
-    """Totals for the requests that ``gather(shard, documents, earlier answers)`` makes of every shard."""
-    return totals(visit(texts, gather, known, REQUEST))
-
-
-def visit(texts: DataFrame, work: Callable[[int, pa.Table, pa.Table | None], pa.Table], known: DataFrame | None, schema: str) -> DataFrame:
-    """``work`` on every shard of documents, beside the answers that it has had."""
+    asked = pc.is_valid(table["counts"])
+    notes, table = table.filter(pc.invert(asked)), table.filter(asked)
+    if not len(table):
+        return notes
+    keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+    packed = [x.as_py() for x in table["counts"]]
+    kind = np.dtype(f"u{len(packed[0]) // len(keys[0])}")
+    joined = np.concatenate(keys)
+    order = np.argsort(joined)
+    ordered = joined[order]
+    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    counts = np.frombuffer(b"".join(packed), kind)[order].astype(np.int64)
+    total = np.minimum(np.add.reduceat(counts, start), np.iinfo(kind).max).astype(kind)
+    answer = np.empty(len(joined), kind)
+    answer[order] = np.repeat(total, np.diff(np.append(start, len(joined))))
+    at = np.cumsum([0, *map(len, keys)])
+    out = [answer[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]
+    answered = pa.table([table["shard"], table["bucket"], pa.nulls(len(table), pa.binary()), pa.array(out, pa.binary())], schema=_SCHEMA)
+    return pa.concat_tables([answered, notes.cast(_SCHEMA)])
+
+
+def visit(texts: DataFrame, work: Work, known: DataFrame | None = None, schema: str = ROWS) -> DataFrame:
+    """``work(shard, documents, answers)`` on every shard; there are no answers on the first visit.
+
+    A shard's documents come in the order of their texts, so places in them mean the same on each visit.
+    """
     if known is None:
-        return texts.groupBy("shard").applyInArrow(lambda key, docs: work(key[0].as_py(), docs, None), schema)
+        return texts.groupBy("shard").applyInArrow(lambda key, docs: work(key[0].as_py(), docs.sort_by("text"), _SCHEMA.empty_table()), schema)
+    return texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(lambda key, docs, got: work(key[0].as_py(), docs.sort_by("text"), got), schema)
 
-    def both(key: tuple, docs: pa.Table, got: pa.Table) -> pa.Table:
-        return work(key[0].as_py(), docs, got)
 
-    return texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(both, schema)
+def pack_runs(places: np.ndarray) -> bytes:
+    """Sorted places as runs of neighbours, for a note."""
+    head = np.flatnonzero(np.concatenate([[True], np.diff(places) != 1])) if len(places) else np.zeros(0, np.int64)
+    return np.stack([places[head], np.diff(np.append(head, len(places)))]).astype(np.int64).tobytes()
 
 
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys, each once, and how often each occurs."""
-    ordered = np.sort(keys)
-    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
-    return ordered[start], np.diff(np.append(start, len(ordered)))
-
+def unpack_runs(packed: bytes) -> np.ndarray:
+    return ranges(*np.frombuffer(packed, np.int64).reshape(2, -1))

@@ -152,9 +152,25 @@ def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + shift
 
 
-def covered(size: int, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+def covered(size: int, starts: np.ndarray, length: int) -> np.ndarray:
     """Marks of the symbols that the runs from ``starts`` cover."""
-    step = np.zeros(size + 1, np.int32)
-    np.add.at(step, starts, 1) if len(starts) else None
-    np.add.at(step, starts + length, -1) if len(starts) else None
+    step = np.bincount(starts, minlength=size + 1) - np.bincount(starts + length, minlength=size + 1)
     return np.cumsum(step[:-1]) > 0
+
+
+def least(values: np.ndarray, width: int) -> np.ndarray:
+    """For every run of ``width`` values, where its smallest is; the first of equals."""
+    at, low, step = np.arange(len(values), dtype=np.int32), values, 1
+    while step < width:
+        shift = min(step, width - step)
+        n = max(0, len(low) - shift)
+        left = low[:n] <= low[shift:]
+        at = np.where(left, at[:n], at[shift:])
+        low = np.where(left, low[:n], low[shift:])
+        step += shift
+    return at
+
+
+def text_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Texts from their UTF-8 bytes, one after another."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))).cast(pa.string())
