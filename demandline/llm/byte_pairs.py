@@ -28,7 +28,7 @@ from demandline.llm.textarrays import Rolling, byte_codes, ranges, slices, utf8
 #: The split that ``word_starts`` makes, as a pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 """Words whose ids a task remembers."""
 
 LONG_WORD = 64
@@ -157,7 +157,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
-        found = [self._slice(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets)]
+        found = [self._slice(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]) for a, b in slices(offsets, 1 << 20)]
         counts = np.concatenate([x for x, _ in found] or [np.zeros(0, np.int64)])
         ids = np.concatenate([x for _, x in found] or [np.zeros(0, np.int32)])
         return pa.ListArray.from_arrays(np.cumsum(np.append(0, counts)).astype(np.int32), ids)

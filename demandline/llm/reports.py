@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandline.llm import byte_pairs, credentials, decontaminate, doubling, languages, repeated_bytes
+from demandline.llm import byte_pairs, credentials, decontaminate, doubling, fingerprints, html_text, interpolation, jaccard_join, languages, repeated_bytes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -48,3 +48,23 @@ def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when long repeated word sequences are removed."""
     return doubling.repeat_digest(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of each web page."""
+    return html_text.extract(_table(spark, folder, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, against an edited copy and the next document."""
+    return fingerprints.edit_report(_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a language model of the corpus."""
+    return interpolation.score_report(_table(spark, folder, "documents"))

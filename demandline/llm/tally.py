@@ -44,22 +44,37 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[start], np.diff(np.append(start, len(ordered)))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second bytes, and so on: sorted or small values then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpack(packed: bytes, kind: type | np.dtype) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def request(shard: int, shards: int, keys: np.ndarray, counts: np.ndarray, kind: type = np.uint8, note: bytes | None = None) -> pa.Table:
     """Rows that ask for the totals of sorted, distinct keys; ``kind`` holds a total, which stops at its largest value."""
     edges = np.array([(b << 64) // shards for b in range(1, shards)], np.uint64)
     at = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
     some = [b for b in range(shards) if at[b] < at[b + 1]]
-    counts = np.minimum(counts, np.iinfo(kind).max).astype(kind)
-    rows = [(shard, b, keys[at[b] : at[b + 1]].tobytes(), counts[at[b] : at[b + 1]].tobytes()) for b in some]
+    counts = np.minimum(counts, min(np.iinfo(kind).max, 1 << 62)).astype(kind)
+    rows = [(shard, b, pack(keys[at[b] : at[b + 1]]), pack(counts[at[b] : at[b + 1]])) for b in some]
     if note is not None:
         rows.append((shard, shard, note, None))
     return pa.table(list(zip(*rows)) if rows else [[]] * 4, schema=_SCHEMA)
 
 
-def answers(table: pa.Table, size: int, kind: type = np.uint8) -> np.ndarray:
-    """The totals of all ``size`` keys that this shard asked for, in their order."""
+def all_answers(table: pa.Table, kind: type = np.uint8) -> np.ndarray:
+    """The totals of all keys that this shard asked for, in their order."""
     rows = table.filter(pc.is_valid(table["counts"])).sort_by("bucket")
-    got = np.frombuffer(b"".join(x.as_py() for x in rows["counts"]), kind)
+    return np.concatenate([np.zeros(0, kind), *(unpack(x.as_py(), kind) for x in rows["counts"])])
+
+
+def answers(table: pa.Table, size: int, kind: type = np.uint8) -> np.ndarray:
+    """The same, where the shard asked for ``size`` keys."""
+    got = all_answers(table, kind)
     if len(got) != size:
         raise ValueError(f"{len(got)} answers to {size} keys: a shard's documents changed between two readings")
     return got
@@ -81,19 +96,19 @@ def _add_up(table: pa.Table) -> pa.Table:
     notes, table = table.filter(pc.invert(asked)), table.filter(asked)
     if not len(table):
         return notes
-    keys = [np.frombuffer(x.as_py(), np.uint64) for x in table["keys"]]
+    keys = [unpack(x.as_py(), np.uint64) for x in table["keys"]]
     packed = [x.as_py() for x in table["counts"]]
     kind = np.dtype(f"u{len(packed[0]) // len(keys[0])}")
     joined = np.concatenate(keys)
     order = np.argsort(joined)
     ordered = joined[order]
     start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    counts = np.frombuffer(b"".join(packed), kind)[order].astype(np.int64)
-    total = np.minimum(np.add.reduceat(counts, start), np.iinfo(kind).max).astype(kind)
+    counts = np.concatenate([unpack(x, kind) for x in packed])[order].astype(np.int64)
+    total = np.minimum(np.add.reduceat(counts, start), min(np.iinfo(kind).max, 1 << 62)).astype(kind)
     answer = np.empty(len(joined), kind)
     answer[order] = np.repeat(total, np.diff(np.append(start, len(joined))))
     at = np.cumsum([0, *map(len, keys)])
-    out = [answer[i:j].tobytes() for i, j in zip(at[:-1], at[1:])]
+    out = [pack(answer[i:j]) for i, j in zip(at[:-1], at[1:])]
     answered = pa.table([table["shard"], table["bucket"], pa.nulls(len(table), pa.binary()), pa.array(out, pa.binary())], schema=_SCHEMA)
     return pa.concat_tables([answered, notes.cast(_SCHEMA)])
 
