@@ -19,7 +19,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from demandline.llm.textarrays import LETTERS_DIGITS, Rolling, covered, lower_ascii, slices, utf8, words
 
@@ -99,15 +99,28 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     kind = kept.schema["doc_id"].dataType.simpleString()
     if blocks == 1:
         return _search(kept, windows, kind)
-    # Every block is searched for in all documents; a row's findings are then put together.
-    keyed = kept.select(F.struct("doc_id", F.xxhash64("text").alias("code"), F.monotonically_increasing_id().alias("row")).alias("doc_id"), "text")
+    # Every block is searched for in all documents; a text's findings are then put together.
+    keyed = kept.select(F.struct("doc_id", F.xxhash64("text").alias("code")).alias("doc_id"), "text")
     kind = keyed.schema["doc_id"].dataType.simpleString()
     parts = reduce(DataFrame.unionAll, [_search(keyed, windows.where(F.col("block") == b), kind) for b in range(blocks)])
-    return parts.groupBy("doc_id").agg(
+    found = parts.groupBy("doc_id").agg(
         F.first("n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-    ).withColumn("doc_id", F.col("doc_id.doc_id"))
+        _joined(F.array_sort(F.flatten(F.collect_set("hits")))).alias("hits"),
+        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"),
+    )
+    return keyed.select("doc_id").join(found, "doc_id").withColumn("doc_id", F.col("doc_id.doc_id"))
+
+
+def _joined(ranges: Column) -> Column:
+    """Sorted ranges with those that meet made one."""
+
+    def add(done: Column, new: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], new["end"]).alias("end"))
+        meets = (F.size(done) > 0) & (last["end"] >= new["start"])
+        return F.when(meets, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(new)))
+
+    return F.aggregate(ranges, F.lit([]).cast("array<struct<start: bigint, end: bigint>>"), add)
 
 
 def _search(docs: DataFrame, windows: DataFrame, kind: str) -> DataFrame:
