@@ -16,9 +16,11 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandline.params import PlanningRun
 from demandline.plans import balance_jobs, forecast_jobs
 from demandline.sources import sinks
 from demandline.streaming import jobs as streaming_jobs
@@ -41,13 +43,24 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return out
 
 
-def run(spark: SparkSession, job: str, folder: str, output: str) -> str:
-    """Run ``job`` over ``folder`` and write its result as a new snapshot under ``output``."""
+def planning_run(as_of: date | None = None, months: int = 18) -> PlanningRun:
+    """A run for ``as_of``, today in UTC unless given, loaded now."""
+    now = datetime.now(timezone.utc)
+    return PlanningRun(as_of or now.date(), now, months)
+
+
+def run(spark: SparkSession, job: str, folder: str, output: str, plan: PlanningRun | None = None) -> str:
+    """Run ``job`` over ``folder`` and write its result as a new snapshot under ``output``.
+
+    Jobs that depend on a planning date take it from ``plan``, or plan for today.
+    """
     jobs = available_jobs()
     if job not in jobs:
         raise KeyError(f"unknown job {job!r}; use --list")
     table = sinks.SnapshotTable(spark, output)
-    return table.write(jobs[job](spark, folder), inputs=[folder])
+    takes_run = "run" in inspect.signature(jobs[job]).parameters
+    result = jobs[job](spark, folder, run=plan or planning_run()) if takes_run else jobs[job](spark, folder)
+    return table.write(result, inputs=[folder])
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -56,6 +69,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("extract", nargs="?", help="folder holding resb.parquet, vbak.parquet ...")
     parser.add_argument("output", nargs="?", help="folder for the result snapshots")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="planning date, as 2025-06-15; today unless given")
+    parser.add_argument("--months", type=int, default=18, help="forecast horizon after the current month")
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in sorted(available_jobs().items()):
@@ -65,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.job and args.extract and args.output):
         parser.error("job, extract and output are required")
     spark = SparkSession.builder.appName(f"demandline-{args.job}").getOrCreate()
-    print(run(spark, args.job, args.extract, args.output))
+    print(run(spark, args.job, args.extract, args.output, planning_run(args.as_of, args.months)))
     return 0
 
 

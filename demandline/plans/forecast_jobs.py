@@ -39,22 +39,22 @@ def refresh_forecast(
     return sinks.replace_table(df, target, x.input_paths(*FORECAST_INPUTS))
 
 
-def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Monthly open-demand forecast (sales replace production), refreshed in the work folder."""
-    return refresh_forecast(spark, folder, sinks.table_root(spark, "demand_forecast"))
+    return refresh_forecast(spark, folder, sinks.table_root(spark, "demand_forecast"), run)
 
 
-def demand_forecast_summed(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast_summed(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """The forecast with production added to open sales before the clamp."""
-    return refresh_forecast(spark, folder, sinks.table_root(spark, "demand_forecast_summed"), combine="sum")
+    return refresh_forecast(spark, folder, sinks.table_root(spark, "demand_forecast_summed"), run, combine="sum")
 
 
-def demand_forecast_short_horizon(spark: SparkSession, folder: str) -> DataFrame:
+def demand_forecast_short_horizon(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """The forecast for a six-month horizon: seven buckets, shorter seed window."""
-    return compute_forecast(spark, folder, EXTRACT_RUN.with_months(6))
+    return compute_forecast(spark, folder, run.with_months(6))
 
 
-def forecast_merge_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_merge_refresh(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Merge the recomputed forecast into the stored one by key.
 
     Changed and new keys are upserted and keys no longer seeded are deleted;
@@ -62,7 +62,7 @@ def forecast_merge_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     x = Extract(spark, folder)
     table = sinks.SnapshotTable(spark, sinks.table_root(spark, "demand_forecast_merged"))
-    new = compute_forecast(spark, folder)
+    new = compute_forecast(spark, folder, run)
     return merge_forecast(table, new, x.input_paths(*FORECAST_INPUTS))
 
 
@@ -90,37 +90,33 @@ def merge_forecast(table: sinks.SnapshotTable, new: DataFrame, inputs=()) -> Dat
     return sinks.merge_by_key(table, upserts, FORECAST_KEY, deletes, inputs)
 
 
-def forecast_long(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_long(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """The forecast as one row per key and bucket with the month's first day."""
-    run = EXTRACT_RUN
     return forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
 
 
-def forecast_by_location_month(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_by_location_month(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Forecast open demand per plant and bucket, with the number of keys behind it."""
-    run = EXTRACT_RUN
     long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
     return long.groupBy("location", "bucket").agg(
         F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("keys")
     )
 
 
-def forecast_by_demand_type_month(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_by_demand_type_month(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Forecast open demand per demand type and month, with the keys behind it.
 
     Puts demand types (make-to-order against make-to-stock, for example) side
     by side month by month.
     """
-    run = EXTRACT_RUN
     long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
     return long.groupBy("demand_type", "bucket", "month_start").agg(
         F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("keys")
     )
 
 
-def forecast_by_material_month(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_by_material_month(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Forecast open demand per material and bucket across plants and demand types."""
-    run = EXTRACT_RUN
     long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
     return long.groupBy("material", "bucket").agg(F.sum("quantity").cast(QTY).alias("quantity"))
 
@@ -139,24 +135,21 @@ def top_open_demand_materials(spark: SparkSession, folder: str, top: int = 10) -
     )
 
 
-def sales_only_keys(spark: SparkSession, folder: str) -> DataFrame:
+def sales_only_keys(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Open sales demand whose key no production requirement seeds."""
-    run = EXTRACT_RUN
     x = Extract(spark, folder)
     keys = production.forecast_keys(x.resb, run.as_of, run.months)
     return quality.sales_only_keys(keys, x.sales_tables(), run.as_of, run.months)
 
 
-def demand_components(spark: SparkSession, folder: str) -> DataFrame:
+def demand_components(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Production and open sales per seed key and month under both combining rules."""
-    run = EXTRACT_RUN
     x = Extract(spark, folder)
     return forecast.demand_components(x.resb, x.sales_tables(), run.as_of, run.months)
 
 
-def forecast_month_calendar(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_month_calendar(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """The forecast's buckets: label, date range and the open requirement lines in each."""
-    run = EXTRACT_RUN
     x = Extract(spark, folder)
     rows = [
         (n, month_label(n), cal.bucket_first_day(run.as_of, n), cal.bucket_last_day(run.as_of, n))
@@ -172,13 +165,11 @@ def forecast_month_calendar(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def forecast_keys(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def forecast_keys(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return production.forecast_keys(Extract(spark, folder).resb, run.as_of, run.months)
 
 
-def forecast_skeleton(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def forecast_skeleton(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     keys = production.forecast_keys(Extract(spark, folder).resb, run.as_of, run.months)
     return forecast.forecast_skeleton(keys, run.run_ts, run.months)
 
@@ -191,22 +182,19 @@ def open_requirements(spark: SparkSession, folder: str) -> DataFrame:
     return production.open_requirements(Extract(spark, folder).resb)
 
 
-def requirement_month_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def requirement_month_buckets(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return production.requirement_month_buckets(Extract(spark, folder).resb, run.as_of, run.months)
 
 
-def production_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    return production.production_backlog(Extract(spark, folder).resb, EXTRACT_RUN.as_of)
+def production_backlog(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
+    return production.production_backlog(Extract(spark, folder).resb, run.as_of)
 
 
-def production_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def production_monthly(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return production.production_monthly(Extract(spark, folder).resb, run.as_of, run.months)
 
 
-def production_forecast_wide(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def production_forecast_wide(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return production.production_forecast_wide(Extract(spark, folder).resb, run.as_of, run.months)
 
 
@@ -219,8 +207,8 @@ def requirement_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def overdue_requirements(spark: SparkSession, folder: str) -> DataFrame:
-    return production.overdue_requirements(Extract(spark, folder).resb, EXTRACT_RUN.as_of)
+def overdue_requirements(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
+    return production.overdue_requirements(Extract(spark, folder).resb, run.as_of)
 
 
 def duplicate_requirement_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,8 +220,7 @@ def open_schedule_lines(spark: SparkSession, folder: str) -> DataFrame:
     return sales.open_schedule_lines(x.vbak, x.vbap, x.vbup, x.vbep)
 
 
-def schedule_line_month_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def schedule_line_month_buckets(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
     return sales.schedule_line_month_buckets(x.vbak, x.vbap, x.vbup, x.vbep, run.as_of, run.months)
 
@@ -248,8 +235,7 @@ def delivered_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return sales.delivered_quantity(x.lips, x.likp)
 
 
-def attach_delivered(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def attach_delivered(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
     lines = sales.schedule_line_month_buckets(x.vbak, x.vbap, x.vbup, x.vbep, run.as_of, run.months)
     return sales.attach_delivered(lines, sales.delivered_quantity(x.lips, x.likp)).select(
@@ -257,44 +243,39 @@ def attach_delivered(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def distinct_schedule_quantities(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def distinct_schedule_quantities(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
     lines = sales.schedule_line_month_buckets(x.vbak, x.vbap, x.vbup, x.vbep, run.as_of, run.months, keep_multiplicity=False)
     return sales.distinct_schedule_quantities(lines)
 
 
-def net_open_quantity(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def net_open_quantity(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
     lines = sales.schedule_line_month_buckets(x.vbak, x.vbap, x.vbup, x.vbep, run.as_of, run.months, keep_multiplicity=False)
     return sales.net_open_quantity(sales.distinct_schedule_quantities(lines), sales.delivered_quantity(x.lips, x.likp))
 
 
-def sales_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.sales_backlog(Extract(spark, folder).sales_tables(), EXTRACT_RUN.as_of)
+def sales_backlog(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
+    return sales.sales_backlog(Extract(spark, folder).sales_tables(), run.as_of)
 
 
-def sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def sales_monthly(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return sales.sales_monthly(Extract(spark, folder).sales_tables(), run.as_of, run.months)
 
 
-def combine_demand(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def combine_demand(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
     return forecast.combine_demand(x.resb, x.sales_tables(), run.as_of, run.months)
 
 
-def clamp_negative_sales(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def clamp_negative_sales(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
     return forecast.clamp_negative_sales(sales.open_sales(x.sales_tables(), run.as_of, run.months))
 
 
-def overdue_schedule_lines(spark: SparkSession, folder: str) -> DataFrame:
+def overdue_schedule_lines(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     x = Extract(spark, folder)
-    return sales.overdue_schedule_lines(x.vbak, x.vbap, x.vbup, x.vbep, EXTRACT_RUN.as_of)
+    return sales.overdue_schedule_lines(x.vbak, x.vbap, x.vbup, x.vbep, run.as_of)
 
 
 def orphan_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,13 +297,11 @@ def over_delivered_items(spark: SparkSession, folder: str) -> DataFrame:
     return quality.over_delivered_items(x.vbap, x.lips, x.likp)
 
 
-def shared_delivered_totals(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def shared_delivered_totals(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return quality.shared_delivered_totals(Extract(spark, folder).sales_tables(), run.as_of, run.months)
 
 
-def multi_bucket_netted_items(spark: SparkSession, folder: str) -> DataFrame:
-    run = EXTRACT_RUN
+def multi_bucket_netted_items(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     return quality.multi_bucket_netted_items(Extract(spark, folder).sales_tables(), run.as_of, run.months)
 
 
