@@ -55,20 +55,24 @@ def refuse_inputs(spark: SparkSession, target: str, inputs: Iterable[str]) -> No
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job tables and checkpoints.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir`` or one set
-    on the context). Only a local session may fall back to a fresh private
+    It is the folder that ``spark.checkpoint.dir`` names, or the one set on the
+    context, so every session with the same setting finds the same tables and
+    stream progress. (Spark itself adds a new folder below it for each
+    session, which is not used here.) Only a local session may fall back to a fresh private
     temporary folder; on a cluster, executors cannot see a machine-local folder,
     so an unset checkpoint folder is an error there.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job tables and checkpoints")
     folder = tempfile.mkdtemp(prefix="demandline-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    return folder
 
 
 class SnapshotTable:

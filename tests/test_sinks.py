@@ -71,3 +71,15 @@ def test_half_written_snapshot_is_not_read(spark, scratch):
     broken = f"{scratch}/forecast/snapshot={'9' * 20}-deadbeef"
     os.makedirs(broken)
     assert table.latest() == good
+
+
+def test_every_session_with_one_setting_shares_its_tables(spark):
+    """Spark gives each session a folder of its own below the configured one."""
+    context, before = spark.sparkContext, spark.sparkContext.getCheckpointDir()
+    shared = tempfile.mkdtemp(prefix="demandline-shared-")
+    roots = set()
+    for _ in range(2):
+        context.setCheckpointDir(shared)
+        roots.add(sinks.table_root(spark, "demand_forecast"))
+    context.setCheckpointDir(before)
+    assert len(roots) == 1
