@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from demandline.operators.production import open_requirements
 
-#: Relative standard deviation asked of HyperLogLog++; about 2.5 standard
+#: Relative standard deviation asked of HyperLogLog++; five standard
 #: deviations fit in the 5 % error budget.
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.01
 
 #: Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000

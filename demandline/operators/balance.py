@@ -87,7 +87,7 @@ def opening_balance(lob: DataFrame, as_of: date) -> DataFrame:
     """Opening balance of each row after the planning date from the stored
     closing balance of its key on the previous day; fails where that day holds
     two different stored closing balances."""
-    prior = lob.where(_key_known() & F.col("z_date").isNotNull()).select(
+    prior = lob.where(_key_known() & (F.col("z_date") >= F.lit(as_of))).select(
         *KEY, F.date_add("z_date", 1).alias("z_date"), "z_end"
     )
     rows = lob.where(F.col("z_date") > F.lit(as_of)).select(*DAY_KEY)
@@ -105,7 +105,7 @@ def stored_balance_conflicts(lob: DataFrame, as_of: date) -> DataFrame:
     ``z_date`` and ``stored_values`` (how many different values).
     """
     prior = (
-        lob.where(_key_known() & F.col("z_date").isNotNull())
+        lob.where(_key_known() & (F.col("z_date") >= F.lit(as_of)))
         .groupBy("material", "location", F.date_add("z_date", 1).alias("z_date"))
         .agg((F.count_distinct("z_end") + F.max(F.col("z_end").isNull().cast("int"))).alias("stored_values"))
         .where(F.col("stored_values") >= 2)

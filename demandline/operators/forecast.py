@@ -14,7 +14,7 @@ production figures and production only decides which keys exist.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,10 @@ LONG_KEY = ["location", "material", "demand_type"]
 
 
 def timestamp_literal(ts: datetime) -> Column:
-    """An exact TIMESTAMP literal, independent of the session time zone."""
-    epoch = datetime(1970, 1, 1, tzinfo=ts.tzinfo)
+    """An exact TIMESTAMP literal, independent of the session time zone. ``ts`` must name its own zone."""
+    if ts.utcoffset() is None:
+        raise ValueError("the load time needs a time zone")
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     micros = (ts - epoch) // timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(micros))
 

@@ -131,9 +131,8 @@ def production_backlog(resb: DataFrame, as_of: date) -> DataFrame:
 
 def production_monthly(resb: DataFrame, as_of: date, months: int = 18) -> DataFrame:
     """Open quantity per key for each future calendar month 1..months."""
-    return (
-        production_quantities(resb, as_of, months).where(F.col("bucket") >= 1)
-    )
+    future = resb.where(F.col("bdter") > F.lit(cal.month_end(as_of)))
+    return production_quantities(future, as_of, months).where(F.col("bucket") >= 1)
 
 
 def seeded_production(resb: DataFrame, as_of: date, months: int = 18) -> DataFrame:

@@ -15,7 +15,7 @@ material or plant is reduced before it is moved.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -200,7 +200,8 @@ def sales_backlog(t: SalesTables, as_of: date) -> DataFrame:
 
 def sales_monthly(t: SalesTables, as_of: date, months: int = 18) -> DataFrame:
     """Open sales per sales key for each future calendar month 1..months."""
-    return open_sales(t, as_of, months).where(F.col("bucket") >= 1)
+    future = replace(t, vbep=t.vbep.where(F.col("mbdat") > F.lit(cal.month_end(as_of))))
+    return open_sales(future, as_of, months).where(F.col("bucket") >= 1)
 
 
 def overdue_schedule_lines(

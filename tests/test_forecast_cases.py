@@ -7,10 +7,12 @@ with demand type T1 unless stated.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+import tempfile
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandline import schemas
 from demandline.operators import forecast, production, sales
@@ -179,3 +181,22 @@ def test_exclusion_reasons_partition_the_rows(tables):
         "no_order_reference", "fully_withdrawn",
     ])
     assert len(reasons) + production.open_requirements(resb).count() == len(RESB_ROWS)
+
+
+def test_load_time_keeps_its_instant_in_any_zone(spark):
+    local = datetime(2024, 1, 15, 8, 0, tzinfo=timezone(timedelta(hours=2)))
+    stored = spark.range(1).select(F.unix_micros(forecast.timestamp_literal(local))).first()[0]
+    assert stored == int(local.timestamp()) * 1_000_000
+    with pytest.raises(ValueError):
+        forecast.timestamp_literal(datetime(2024, 1, 15))
+
+
+def test_future_months_read_only_future_lines(spark):
+    resb = spark.createDataFrame([], schemas.RESB)
+    folder = tempfile.mkdtemp() + "/resb.parquet"
+    resb.write.parquet(folder)
+    width = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    plan = production.production_monthly(spark.read.parquet(folder), AS_OF)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", width)
+    assert "GreaterThan(bdter,2024-01-31)" in plan
