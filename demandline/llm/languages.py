@@ -23,6 +23,8 @@ GRAM = 3
 SLOTS = 1 << 14
 """n-grams are counted in this many slots; the model has this size whatever the corpus."""
 STEPS = 12
+SLICE_BYTES = 1 << 18
+"""Texts scored together; each of their bytes takes a row with a number for every language."""
 SMOOTHING = 0.5
 UNDETERMINED = "und"
 
@@ -141,7 +143,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         model = shared.value
         for batch in batches:
             data, offsets = utf8(batch.column(place))
-            shares = [proportions(lower_ascii(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a], model) for a, b in slices(offsets)]
+            shares = [proportions(lower_ascii(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a], model) for a, b in slices(offsets, SLICE_BYTES)]
             names, scores, mixes = [], [], []
             for value, share in zip(batch.column(place), np.concatenate(shares) if shares else []):
                 known = value.is_valid and share.any() and has_letter(value.as_py())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from demandline.llm.textarrays import ranges
 
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 
 ROWS = "shard int, bucket int, keys binary, counts binary"
 """Requests have keys and counts, answers only counts, and notes only keys."""

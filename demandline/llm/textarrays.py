@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 """Texts are worked through in slices of about this size, which bounds a task's memory."""
 
 _BASE = 0x9E3779B97F4A7C15
