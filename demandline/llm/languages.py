@@ -28,6 +28,8 @@ SLICE_BYTES = 1 << 18
 SMOOTHING = 0.5
 UNDETERMINED = "und"
 
+_FOUND = pa.struct([("lang_pred", pa.string()), ("lang_score", pa.float64()), ("lang_mix", pa.map_(pa.string(), pa.float64()))])
+
 #: A byte beyond ASCII or a letter; only texts with the former need a closer look.
 _ASCII_LETTER = re.compile("[A-Za-z]")
 
@@ -135,27 +137,25 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     Columns of these names are replaced; all others pass unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    others = [F.col(c) for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_mix")]
-    kept = docs.select(*others)
-    place = kept.columns.index(text)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: pa.Array) -> pa.Array:
         model = shared.value
-        for batch in batches:
-            data, offsets = utf8(batch.column(place))
-            shares = [proportions(lower_ascii(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a], model) for a, b in slices(offsets, SLICE_BYTES)]
-            names, scores, mixes = [], [], []
-            for value, share in zip(batch.column(place), np.concatenate(shares) if shares else []):
-                known = value.is_valid and share.any() and has_letter(value.as_py())
-                best = int(share.argmax()) if known else -1
-                names.append(model.languages[best] if known else UNDETERMINED)
-                scores.append(min(1.0, float(share[best])) if known else 0.0)
-                mixes.append([(model.languages[i], float(share[i])) for i in np.flatnonzero(share >= 0.02)] if known else [])
-            added = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(mixes, pa.map_(pa.string(), pa.float64()))]
-            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, "lang_pred", "lang_score", "lang_mix"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(run, f"{fields}, lang_pred string, lang_score double, lang_mix map<string, double>")
+        data, offsets = utf8(texts)
+        shares = [proportions(lower_ascii(data[offsets[a] : offsets[b]]), offsets[a : b + 1] - offsets[a], model) for a, b in slices(offsets, SLICE_BYTES)]
+        rows = []
+        for value, share in zip(texts, np.concatenate(shares) if shares else []):
+            if value.is_valid and share.any() and has_letter(value.as_py()):
+                best = int(share.argmax())
+                mix = [(model.languages[i], float(share[i])) for i in np.flatnonzero(share >= 0.02)]
+                rows.append({"lang_pred": model.languages[best], "lang_score": min(1.0, float(share[best])), "lang_mix": mix})
+            else:
+                rows.append({"lang_pred": UNDETERMINED, "lang_score": 0.0, "lang_mix": []})
+        return pa.array(rows, _FOUND)
+
+    # Only the text goes to Python; the other columns stay where they are.
+    found = F.arrow_udf(predict, "lang_pred string, lang_score double, lang_mix map<string, double>")(F.col(text))
+    others = [F.col(c) for c in docs.columns if c not in _FOUND.names]
+    return docs.select(*others, found.alias("lang_mix")).select(*others, *(F.col("lang_mix")[c].alias(c) for c in _FOUND.names))
 
 
 def fold_of(doc_id: str, folds: int) -> Column:
