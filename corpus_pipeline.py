@@ -30,10 +30,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which no benchmark passage occurs."""
+    """Documents in which no benchmark passage occurs. Rows that share an id, or have none, are judged by their own text."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaked = decontaminate.find_passages(docs, items).where(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct("doc_id", F.xxhash64("text").alias("code"))
+    found = decontaminate.find_passages(docs.select(row.alias("doc_id"), "text"), items)
+    leaked = found.where(F.size("hits") > 0).select("doc_id.*").distinct().toDF("leaked_id", "leaked_code")
+    same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("leaked_code"))
+    return docs.join(leaked, same, "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

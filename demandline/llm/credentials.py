@@ -26,9 +26,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A lone secret of the usual length, with a digit and both cases, and a service address.
-SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
-ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|\b[a-z0-9-]+(?:\.[a-z0-9-]+)*\.amazonaws\.com\b")
+#: A lone secret of the usual length, with a digit and both cases within it, and a service address.
+SECRET = re.compile(
+    r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+)
+ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|(?<![a-z0-9.-])[a-z0-9][a-z0-9.-]{0,240}\.amazonaws\.com\b")
 BREAK = re.compile(r"\n[^\S\n]*\n")
 
 KINDS = ("assign", "access", "hex", "secret", "endpoint")

@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from demandline.llm import byte_pairs, credentials, decontaminate, doubling, fingerprints, html_text, interpolation, jaccard_join, languages, repeated_bytes, reports
 from demandline.llm.suffix_order import suffix_order
 
@@ -149,6 +150,9 @@ def test_secrets_and_their_parts():
     assert find(f"{secret} https://s3.example.com") == []
     assert find(f"{key} {secret} https://s3.example.com") == [(key, "access"), (secret, "secret"), ("https://s3.example.com", "endpoint")]
     assert find(f"{key}\n\n{secret} https://s3.example.com") == [(key, "access")]
+    checksum = "0a1b2c3d4e" * 4  # no capital letter within it, though some follow
+    assert find(f"{key} {checksum} https://s3.example.com READ ME") == [(key, "access"), (checksum, "hex")]
+    assert find(f"{key} {secret} eu-1.s3.amazonaws.com")[2] == ("eu-1.s3.amazonaws.com", "endpoint")
 
 
 def test_language_model_is_a_distribution_and_counts_are_exact(docs, rows):
@@ -181,3 +185,19 @@ def test_empty_tables(spark):
         assert operator(none).count() == 0
     assert interpolation.score(none, F.lit(True)).count() == 0
     assert decontaminate.contamination(none, spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def test_pipeline_stages_keep_clean_rows_without_an_id(spark, tmp_path):
+    """The token is made up for this test."""
+    rng = random.Random(6)
+    passage = prose(rng, 30)
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [prose(rng, 50) for _ in range(3)]
+    rows = [(None, clean[0], "xx"), (None, f"{clean[1]} {passage}", "xx"), (7, clean[2], "xx"), (7, passage, None), (8, None, "xx"), (9, "12 !", "xx")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert as_counter(kept, "doc_id", "text") == Counter([(None, clean[0]), (7, clean[2]), (8, None), (9, "12 !")])
+    assert as_counter(corpus_pipeline.with_language(spark, docs, str(tmp_path)), "text") == Counter((t,) for _, t, _ in rows[:4])
+    secret = spark.createDataFrame([(1, "x token=abcdef12 y", 18), (2, None, None)], "doc_id int, text string, n_chars int")
+    assert [tuple(r) for r in corpus_pipeline.without_secrets(spark, secret, "").orderBy("doc_id").collect()] == [(1, "x [secret] y", 12), (2, None, None)]
