@@ -185,6 +185,27 @@ def forecast_long(forecast: DataFrame, as_of: date, months: int = 18) -> DataFra
     )
 
 
+def month_totals(forecast: DataFrame, by: list[str], as_of: date, months: int = 18) -> DataFrame:
+    """Quantity per group and bucket, with the month's first day and the number of keys in the group.
+
+    The wide rows are summed before months become rows, so the shuffle carries one row a group.
+    """
+    columns = [month_column(n) for n in range(months + 1)]
+    summed = (
+        forecast.withColumnsRenamed(dict(zip(FORECAST_KEY, LONG_KEY)))
+        .groupBy(*by).agg(F.count(F.lit(1)).alias("keys"), *[F.sum(c).alias(c) for c in columns])
+    )
+    cells = F.array(*[
+        F.struct(
+            F.lit(n).alias("bucket"),
+            F.lit(cal.bucket_month_start(as_of, n)).alias("month_start"),
+            qty(c).alias("quantity"),
+        )
+        for n, c in enumerate(columns)
+    ])
+    return summed.select(*by, F.explode(cells).alias("cell"), "keys").select(*by, "cell.*", "keys")
+
+
 def clamp_negative_sales(open_sales_long: DataFrame) -> DataFrame:
     """Negative open sales cells become 0, cell by cell; nothing carries over."""
     return open_sales_long.select(

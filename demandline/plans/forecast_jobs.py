@@ -8,14 +8,13 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandline.functions import calendar as cal
 from demandline.operators import forecast, production, quality, sales
-from demandline.operators.ranking import top_k_per_group
 from demandline.params import EXTRACT_RUN, PlanningRun
-from demandline.schemas import FORECAST_KEY, QTY, month_label
+from demandline.schemas import FORECAST_KEY, QTY, month_column, month_label
 from demandline.sources import sinks
 from demandline.sources.tables import Extract
 
@@ -97,10 +96,8 @@ def forecast_long(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_R
 
 def forecast_by_location_month(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Forecast open demand per plant and bucket, with the number of keys behind it."""
-    long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
-    return long.groupBy("location", "bucket").agg(
-        F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("keys")
-    )
+    totals = forecast.month_totals(compute_forecast(spark, folder, run), ["location"], run.as_of, run.months)
+    return totals.drop("month_start")
 
 
 def forecast_by_demand_type_month(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
@@ -109,29 +106,27 @@ def forecast_by_demand_type_month(spark: SparkSession, folder: str, run: Plannin
     Puts demand types (make-to-order against make-to-stock, for example) side
     by side month by month.
     """
-    long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
-    return long.groupBy("demand_type", "bucket", "month_start").agg(
-        F.sum("quantity").cast(QTY).alias("quantity"), F.count(F.lit(1)).alias("keys")
-    )
+    return forecast.month_totals(compute_forecast(spark, folder, run), ["demand_type"], run.as_of, run.months)
 
 
 def forecast_by_material_month(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
     """Forecast open demand per material and bucket across plants and demand types."""
-    long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
-    return long.groupBy("material", "bucket").agg(F.sum("quantity").cast(QTY).alias("quantity"))
+    totals = forecast.month_totals(compute_forecast(spark, folder, run), ["material"], run.as_of, run.months)
+    return totals.drop("month_start", "keys")
 
 
 def top_open_demand_materials(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """Per plant, the materials with the most forecast open demand over the horizon."""
     run = EXTRACT_RUN
-    long = forecast.forecast_long(compute_forecast(spark, folder, run), run.as_of, run.months)
+    horizon = sum((F.coalesce(month_column(n), F.lit(0)) for n in range(run.months + 1)), F.lit(0))
     totals = (
-        long.groupBy("location", "material").agg(F.sum("quantity").alias("total"))
+        compute_forecast(spark, folder, run).withColumnsRenamed(dict(zip(FORECAST_KEY, forecast.LONG_KEY)))
+        .groupBy("location", "material").agg(F.sum(horizon).alias("total"))
         .where(F.col("total") > 0)
     )
-    order = [F.col("total").desc(), F.col("material").asc_nulls_last()]
-    return top_k_per_group(totals, ["location"], order, top, spread_by=["material"]).select(
-        "location", F.col("rank").cast("int"), "material", F.col("total").cast(QTY).alias("total")
+    order = Window.partitionBy("location").orderBy(F.col("total").desc(), F.col("material").asc_nulls_last())
+    return totals.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "location", "rank", "material", F.col("total").cast(QTY).alias("total")
     )
 
 

@@ -179,25 +179,9 @@ def test_job_plans_have_no_python_udf_cartesian_product_or_single_partition(spar
             assert word not in plan, f"{name}: {word}"
 
 
-# --- top-k per group ----------------------------------------------------------
-
-@settings(max_examples=20, deadline=None)
-@given(
-    rows=st.lists(st.tuples(st.sampled_from(["P1", "P2", None]), st.integers(0, 40), st.integers(-3, 9)), max_size=40),
-    k=st.integers(1, 4),
-)
-def test_top_k_per_group_equals_sorting_each_group(spark, rows, k):
-    from demandline.operators.ranking import top_k_per_group
-
-    # Materials are unique per group so that the order is total.
-    rows = list({(g, m): (g, f"M{m}", v) for g, m, v in rows}.values())
-    df = spark.createDataFrame(rows, "g string, m string, v int")
-    got = top_k_per_group(df, ["g"], [F.col("v").desc(), F.col("m").asc()], k, spread_by=["m"], spread=3)
-    want = []
-    for g in {r[0] for r in rows}:
-        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:k]
-        want += [r + (i + 1,) for i, r in enumerate(ranked)]
-    assert Counter(tuple(r) for r in got.collect()) == Counter(want)
+def test_top_materials_are_limited_before_the_shuffle(spark, sf001):
+    plan = forecast_jobs.top_open_demand_materials(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
 
 
 def test_forecast_scans_are_filtered_and_pruned(spark, sf001):
