@@ -10,18 +10,27 @@ or a mass of copies is reduced before it is shuffled.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandline.functions.quantities import qty
+from demandline.functions import calendar as cal
+from demandline.functions.quantities import qty, zero_qty
 from demandline.operators import sales
 
 
 def duplicate_groups(df: DataFrame, key: list[str]) -> DataFrame:
     """Keys that occur in two or more rows: ``copies`` and whether all copies are
-    identical in every column (NULLs grouped as equal values)."""
-    per_variant = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    identical in every column (NULLs grouped as equal values).
+
+    Keys are counted first, so whole rows are compared, and moved, only for repeated keys.
+    """
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    repeated = repeated.select(*[F.col(k).alias(f"_{k}") for k in key])
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+    per_variant = df.join(repeated, same_key, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_variant.groupBy(*key)
         .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants"))
@@ -119,24 +128,33 @@ def sales_only_keys(
 
     ``resb_keys`` are the forecast's seed keys (location, material, demand_type);
     the comparison is null-safe, so a sales key with a NULL part is dropped only
-    by a seed key with the same NULL part.
+    by a seed key with the same NULL part. ``open_lines`` counts every copy of a
+    line, item, status and header, as a join of the tables would; the copies are
+    counted before the tables are joined, and the same rows give the quantity.
     """
-    lines = sales.schedule_line_month_buckets(t.vbak, t.vbap, t.vbup, t.vbep, as_of, months)
-    counts = lines.groupBy(*sales.SALES_KEY).agg(F.count(F.lit(1)).alias("open_lines")).select(
-        *[F.col(k).alias(v) for k, v in sales.KEY_ALIASES.items()], "open_lines"
-    )
-    quantities = (
-        sales.open_sales(t, as_of, months)
-        .groupBy("location", "material", "demand_type")
-        .agg(qty(F.sum("quantity")).alias("open_quantity"))
+    key = list(sales.KEY_ALIASES.values())
+
+    def counted(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+
+    lines = t.vbep.where(cal.in_horizon("mbdat", as_of, months)).withColumn("bucket", cal.month_bucket("mbdat", as_of, months))
+    items = (
+        counted(t.vbap, sales.ITEM + sales.SALES_KEY, "items")
+        .join(counted(t.vbup.where(F.col("gbsta").isin(*sales.OPEN_STATUS)), sales.ITEM, "statuses"), sales.ITEM)
+        .join(counted(t.vbak, ["vbeln"], "headers"), "vbeln")
     )
-    key = ["location", "material", "demand_type"]
-    null_safe = [counts[k].eqNullSafe(resb_keys[k]) for k in key]
-    unseeded = counts.join(resb_keys, null_safe[0] & null_safe[1] & null_safe[2], "left_anti")
-    on = [unseeded[k].eqNullSafe(quantities[k]) for k in key]
-    return unseeded.join(quantities, on[0] & on[1] & on[2], "left").select(
-        *[unseeded[k] for k in key], unseeded["open_lines"], quantities["open_quantity"]
+    rows = counted(lines, [*sales.ITEM, "bucket", "wmeng"], "lines").join(items, sales.ITEM)
+    copies = F.col("lines") * F.col("items") * F.col("statuses") * F.col("headers")
+    found = (
+        sales.attach_delivered(rows, sales.delivered_quantity(t.lips, t.likp))
+        .withColumnsRenamed(sales.KEY_ALIASES)
+        .groupBy(*key, "bucket", "delivered")
+        .agg(qty(F.sum("wmeng") - F.col("delivered")).alias("open"), F.sum(copies).alias("open_lines"))
+        .groupBy(*key)
+        .agg(F.sum("open_lines").alias("open_lines"), F.coalesce(qty(F.sum("open")), zero_qty()).alias("open_quantity"))
     )
+    seeded = reduce(and_, [found[k].eqNullSafe(resb_keys[k]) for k in key])
+    return found.join(resb_keys, seeded, "left_anti")
 
 
 def late_delivery_lines(lips: DataFrame) -> DataFrame:
