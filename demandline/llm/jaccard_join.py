@@ -21,8 +21,8 @@ from demandline.llm import tally
 from demandline.llm.graph import components, saved
 from demandline.llm.textarrays import Rolling, mixed, ranges, word_codes
 
-SHINGLE = 4
-PERCENT = 85
+SHINGLE = 5
+PERCENT = 80
 BLOCK = 256
 FRAGMENTS = 8
 _OTHER = np.uint64(0xD6E8FEB86659FD93)

@@ -51,8 +51,8 @@ def repeated_word_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates."""
-    return jaccard_join.similar_groups(_table(spark, folder, "documents"))
+    """Each document's group of near duplicates, which share 85 % of their sequences of four words."""
+    return jaccard_join.similar_groups(_table(spark, folder, "documents"), size=4, percent=85)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

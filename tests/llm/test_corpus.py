@@ -74,21 +74,22 @@ def test_repeated_words(docs, rows):
     assert as_counter(doubling.cut_repeats(docs), "doc_id", "n_words", "n_removed", "text") == want
 
 
-def test_similar_groups(docs, rows):
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_similar_groups(docs, rows, size, percent):
     sets = []
     for _, t, _ in rows:
         w = WORD.findall((t or "").lower())
-        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+        sets.append({tuple(w[i : i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     names = defaultdict(list)
     for g, (i, _, _) in zip(group, rows):
         names[g] += [i] if i is not None else []
     want = Counter((i, len(s), min(names[g], default=None)) for (i, _, _), s, g in zip(rows, sets, group))
-    assert as_counter(jaccard_join.similar_groups(docs), "doc_id", "n_shingles", "component_id") == want
+    assert as_counter(jaccard_join.similar_groups(docs, size=size, percent=percent), "doc_id", "n_shingles", "component_id") == want
 
 
 @pytest.mark.parametrize("block", [1_000_000, 30])
@@ -153,6 +154,12 @@ def test_secrets_and_their_parts():
     checksum = "0a1b2c3d4e" * 4  # no capital letter within it, though some follow
     assert find(f"{key} {checksum} https://s3.example.com READ ME") == [(key, "access"), (checksum, "hex")]
     assert find(f"{key} {secret} eu-1.s3.amazonaws.com")[2] == ("eu-1.s3.amazonaws.com", "endpoint")
+    for sign in (" = ", "="):
+        file = f"[default]\naws_access_key_id{sign}{key}\naws_secret_access_key{sign}{secret}\n"
+        assert find(file) == [(key, "access"), (secret, "secret")]
+    far = "word " * 200
+    assert find(f"{key} {far}{secret} {far}https://s3.example.com") == [(key, "access"), (secret, "secret"), ("https://s3.example.com", "endpoint")]
+    assert find(f"{key} https://s3.example.com\n\n{secret}") == [(key, "access")]
 
 
 def test_language_model_is_a_distribution_and_counts_are_exact(docs, rows):
