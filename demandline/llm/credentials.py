@@ -3,24 +3,21 @@
 Three kinds are findings in themselves: a value assigned to a name such as
 ``password`` or ``api_key``, an access key id, and a long hexadecimal string.
 Others are weak: a 40-character token or a service endpoint is usually
-harmless. They are reported when an access key id, a secret and an endpoint
-of one credential meet within a scope, that is, a stretch of text without an
-empty line. Parts are joined by the distance between their intervals.
+harmless. Parts of one credential stand in one scope, that is, a stretch of
+text without an empty line, however long. A token is reported when its scope
+holds an access key id, and an endpoint when it holds an id and a secret.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-REACH = 300
-"""Characters between the parts of one credential, at most."""
-
 ASSIGN = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
 )
@@ -28,7 +25,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: A lone secret of the usual length, with a digit and both cases within it, and a service address.
 SECRET = re.compile(
-    r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
+    r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]{0,39}[0-9])(?=[a-z0-9+/]{0,39}[A-Z])(?=[A-Z0-9+/]{0,39}[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 )
 ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?|(?<![a-z0-9.-])[a-z0-9][a-z0-9.-]{0,240}\.amazonaws\.com\b")
 BREAK = re.compile(r"\n[^\S\n]*\n")
@@ -57,32 +54,24 @@ def find_parts(text: str) -> list[Span]:
     return sorted(found)
 
 
-def link_parts(text: str, found: list[Span], reach: int = REACH) -> list[Span]:
-    """The weak parts that complete a credential around an access key id."""
-    ids = [(a, b) for a, kind, b in found if kind == 1]
-    if not ids:
+def link_parts(text: str, found: list[Span]) -> list[Span]:
+    """The weak parts of credentials: secrets in the scope of an access key id, and endpoints in the scope of both."""
+    if not any(kind == 1 for _, kind, _ in found):
         return []
     breaks = [m.start() for m in BREAK.finditer(text)]
-    assigned = [(a, b) for a, kind, b in found if kind == 0]
-    secrets = [m.span() for m in SECRET.finditer(text)]
-    endpoints = [m.span() for m in ENDPOINT.finditer(text)]
-
-    def near(parts: list[tuple[int, int]], a: int, b: int) -> list[tuple[int, int]]:
-        """Parts within reach of the interval and in its scope; parts are in order and don't overlap."""
-        scope = bisect_right(breaks, a)
-        low = max(a - reach, breaks[scope - 1] if scope else 0)
-        high = min(b + reach, breaks[scope] if scope < len(breaks) else len(text))
-        return parts[bisect_left(parts, low, key=lambda p: p[1]) : bisect_right(parts, high, key=lambda p: p[0])]
-
-    linked: set[Span] = set()
-    for a, b in ids:
-        weak, services = near(secrets, a, b), near(endpoints, a, b)
-        if services and (weak or near(assigned, a, b)):
-            linked |= {(s, 3, e) for s, e in weak} | {(s, 4, e) for s, e in services}
-    return sorted(linked)
-
-
-def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int = REACH) -> DataFrame:
+
+    def scopes(parts: list[Span], wanted: int) -> set[int]:
+        return {bisect_right(breaks, a) for a, kind, _ in parts if kind == wanted}
+
+    def within(pattern: re.Pattern[str], kind: int, held: set[int]) -> list[Span]:
+        return [(m.start(), kind, m.end()) for m in pattern.finditer(text) if bisect_right(breaks, m.start()) in held]
+
+    ids = scopes(found, 1)
+    secrets = within(SECRET, 3, ids)
+    return sorted(secrets + within(ENDPOINT, 4, scopes(secrets, 3) | ids & scopes(found, 0)))
+
+
+def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's findings as (doc_id, spans), spans being (start, end, kind) in order.
 
     A null text has no findings. Repeated rows are scanned one by one.
@@ -94,7 +83,7 @@ def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", reach: int
             for x in batch.column(1):
                 value = x.as_py() or ""
                 found = find_parts(value)
-                spans = sorted(found + link_parts(value, found, reach))
+                spans = sorted(found + link_parts(value, found))
                 rows.append([{"start": a, "end": b, "kind": KINDS[kind]} for a, kind, b in spans])
             spans = pa.array(rows, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
             yield pa.record_batch([batch.column(0), spans], ["doc_id", "spans"])
@@ -113,7 +102,7 @@ def secret_digest(docs: DataFrame) -> DataFrame:
     )
 
 
-def redact(docs: DataFrame, text: str = "text", reach: int = REACH, mark: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every reported span but service addresses replaced by ``mark``; other columns stay as they are."""
 
     @F.pandas_udf("string")
@@ -123,7 +112,7 @@ def redact(docs: DataFrame, text: str = "text", reach: int = REACH, mark: str =
                 return value
             found = find_parts(value)
             out, at = [], 0
-            for a, kind, b in sorted(found + link_parts(value, found, reach)):
+            for a, kind, b in sorted(found + link_parts(value, found)):
                 if kind != 4 and b > at:
                     out += [value[at:a], mark] if a >= at else []
                     at = b

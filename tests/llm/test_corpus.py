@@ -194,6 +194,14 @@ def test_empty_tables(spark):
     assert decontaminate.contamination(none, spark.createDataFrame([], "item_id int, text string")).count() == 0
 
 
+def test_pipeline_removes_copies_with_a_few_new_words(spark):
+    words = [f"w{i}" for i in range(100)]
+    # Of 96 sequences of five words 86 are left, 0.811 of all; of 97 of four words 89, 0.848.
+    edited = ["new" if i in (30, 70) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id int, text string")
+    assert as_counter(corpus_pipeline.one_of_each_group(spark, docs, ""), "doc_id") == Counter([(1,), (3,)])
+
+
 def test_pipeline_stages_keep_clean_rows_without_an_id(spark, tmp_path):
     """The token is made up for this test."""
     rng = random.Random(6)
