@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from demandline.llm import tally
 from demandline.llm.textarrays import mixed, ranges, word_codes
 
-MIN_CONTEXT = 8
-"""A word seen less often says nothing about the next; its bucket has no weight for pairs."""
+RARE = 8
+"""Contexts seen less often have a bucket for each count, others one for each power of two."""
+BUCKETS = RARE + 29
 LEVELS = 24
 STEPS = 60
 _END = np.uint64(0x2545F4914F6CDD1D)
@@ -65,18 +66,19 @@ def learn_weights(cells: np.ndarray, vocabulary: int) -> np.ndarray:
     """Weights (pair, word, even) of each context bucket. ``cells``: held-out words by bucket and levels of both estimates."""
     middle = np.append(0, 2.0 ** (np.arange(1, LEVELS) - LEVELS + 1.5))
     parts = np.stack(np.broadcast_arrays(middle[:, None], middle[None, :], 1 / (vocabulary + 1)), -1)
-    weights = np.full((LEVELS, 3), 1 / 3)
+    weights = np.full((BUCKETS, 3), 1 / 3)
     for _ in range(STEPS):
         joint = weights[:, None, None, :] * parts
         joint *= (cells / joint.sum(-1))[..., None]
         gained = joint.sum((1, 2)) + [1e-3, 1e-3, 1e-3]  # keeps every word possible
         weights = gained / gained.sum(-1, keepdims=True)
+    weights[0] = np.append(0, weights[0, 1:] / weights[0, 1:].sum())  # a context never seen has no pairs
     return weights
 
 
 def _bucket(seen: np.ndarray) -> np.ndarray:
-    """Contexts by how often they were seen; bucket 0 for those too rare to use."""
-    return np.where(seen >= MIN_CONTEXT, np.minimum(np.log2(np.maximum(seen, 1)).astype(np.int64), LEVELS - 1), 0)
+    """Contexts by how often they were seen."""
+    return np.where(seen < RARE, seen, RARE - 3 + np.log2(np.maximum(seen, RARE)).astype(np.int64))
 
 
 def _size(docs: DataFrame) -> tuple[int, int]:
@@ -109,14 +111,12 @@ def score(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str =
     # The flag travels with the text's shard; a struct keeps it beside the id.
     texts, shards = tally.sharded(chosen.select(F.struct("doc_id", "learned").alias("doc_id"), "text"), "doc_id", "text")
     texts = texts.select("shard", "text", F.col("doc_id.doc_id").alias("doc_id"), F.col("doc_id.learned").alias("learned"))
-    cells = LEVELS**3
+    cells = BUCKETS * LEVELS**2
     cell_keys = np.sort(mixed(np.arange(1, cells + 1).astype(np.uint64)))
     cell_of = np.argsort(np.argsort(mixed(np.arange(1, cells + 1).astype(np.uint64))))
 
-    def pairs(tokens: Tokens, words: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each context's count, and the keys of pairs whose context is frequent enough."""
-        seen = count[np.minimum(np.searchsorted(words, tokens.before), len(words) - 1)]
-        return seen, mixed(tokens.before ^ _PAIR) + tokens.code
+    def pair_keys(tokens: Tokens) -> np.ndarray:
+        return mixed(tokens.before ^ _PAIR) + tokens.code
 
     def ask_words(shard: int, rows: pa.Table, _: pa.Table) -> pa.Table:
         tokens = Tokens.read(rows)
@@ -127,29 +127,24 @@ def score(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str =
         tokens = Tokens.read(rows)
         words, _, _ = _ask(tokens.code, tokens.learned)
         count = tally.answers(got, len(words), np.uint32)
-        seen, keys = pairs(tokens, words, count)
-        used = seen >= MIN_CONTEXT
-        found, times, _ = _ask(keys[used], tokens.learned[used])
+        found, times, _ = _ask(pair_keys(tokens), tokens.learned)
         return tally.request(shard, shards, found, times, np.uint32, tally.pack(count))
 
     def estimates(tokens: Tokens, count: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: how often it, its context, and both together were seen."""
         words, _, place = _ask(tokens.code, tokens.learned)
-        seen, keys = pairs(tokens, words, count)
-        used = seen >= MIN_CONTEXT
-        together = np.zeros(len(keys), np.int64)
-        found, _, at = _ask(keys[used], tokens.learned[used])
-        together[used] = pair[at]
-        return count[place].astype(np.int64), seen.astype(np.int64), together
+        seen = count[np.minimum(np.searchsorted(words, tokens.before), len(words) - 1)]
+        _, _, at = _ask(pair_keys(tokens), tokens.learned)
+        return count[place].astype(np.int64), seen.astype(np.int64), pair[at].astype(np.int64)
 
     def ask_cells(shard: int, rows: pa.Table, got: pa.Table) -> pa.Table:
         tokens = Tokens.read(rows)
         count = tally.unpack(tally.note(got), np.uint32)
         pair = tally.all_answers(got, np.uint32)
         word, seen, together = (x[tokens.learned] for x in estimates(tokens, count, pair))
-        bucket = _bucket(seen)
-        both = _level(np.where(bucket > 0, np.maximum(together - 1, 0) / np.maximum(seen - 1, 1), 0))
-        cell = (bucket * LEVELS + both) * LEVELS + _level((word - 1) / max(total - 1, 1))
+        # Without the word itself, its context was seen once less.
+        both = _level((together - 1) / np.maximum(seen - 1, 1))
+        cell = (_bucket(seen - 1) * LEVELS + both) * LEVELS + _level((word - 1) / max(total - 1, 1))
         held_out = np.zeros(cells, np.int64)
         held_out[cell_of] = np.bincount(cell, minlength=cells)
         left = np.array([len(count)], np.int64).tobytes()
@@ -160,7 +155,7 @@ def score(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str =
         noted = tally.note(got)
         split = 8 + 4 * int(np.frombuffer(noted[:8], np.int64)[0])
         count, pair = tally.unpack(noted[8:split], np.uint32), tally.unpack(noted[split:], np.uint32)
-        weights = learn_weights(tally.answers(got, cells, np.uint64)[cell_of].reshape([LEVELS] * 3).astype(float), vocabulary)
+        weights = learn_weights(tally.answers(got, cells, np.uint64)[cell_of].reshape(BUCKETS, LEVELS, LEVELS).astype(float), vocabulary)
         word, seen, together = estimates(tokens, count, pair)
         weight = weights[_bucket(seen)]
         mix = weight[:, 0] * together / np.maximum(seen, 1) + weight[:, 1] * word / max(total, 1) + weight[:, 2] / (vocabulary + 1)

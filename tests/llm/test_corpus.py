@@ -171,6 +171,13 @@ def test_language_model_is_a_distribution_and_counts_are_exact(docs, rows):
     assert all(r["score"] < 0 for r in got)
 
 
+def test_language_model_counts_pairs_of_rare_words(spark):
+    known = [(f"left{i} right{i}", True) for i in range(50) for _ in range(3)]
+    texts = spark.createDataFrame([*known, ("left0 right0", False), ("left0 right1", False)], "text string, known boolean")
+    score = {r["doc_id"]: r["score"] for r in interpolation.score(texts, F.col("known"), doc_id="text").where("not learned").collect()}
+    assert score["left0 right0"] > score["left0 right1"] + 1
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     texts = [prose(rng, 200) for _ in range(8)] + ["", None]
