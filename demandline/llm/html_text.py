@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 HIDDEN = set("head script style template noscript iframe object svg math audio video canvas datalist".split())
+IN_HEAD = set("title meta link base style script noscript template".split())
+"""Any other element, and any text, ends a head that markup leaves open."""
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = APART | set(
@@ -110,6 +112,8 @@ class PageText(HTMLParser):
         self._open = [Element("", False, [])]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         top = self._open[-1]
         if tag in VOID:
             if not top.hidden:
@@ -133,10 +137,16 @@ class PageText(HTMLParser):
         self._close({tag}, set() if tag in FENCES or tag in ("tr", "tbody", "thead", "tfoot", "body", "html") else FENCES)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         top = self._open[-1]
         if not top.hidden:
             top.parts.append(data)
 
+    def _end_head(self) -> None:
+        if self._open[-1].tag == "head":
+            self._finish(self._open.pop())
+
     def _close(self, tags: set[str], fences: set[str]) -> None:
         """Closes the nearest open element of these tags and all within it, unless a fence stands before it."""
         for i in range(len(self._open) - 1, 0, -1):

@@ -190,6 +190,8 @@ def test_fingerprints_follow_edits(spark):
 def test_pages():
     page = "<head><title>t</title></head><p>One<p>Two <b>b</b><br>c<i hidden>no</i><ol><li>x<li>y</ol><table><tr><th>name<th>n<tr><td>long name<td>1</table>&amp;"
     assert html_text.page_text(page) == "One\n\nTwo b\nc\n\n1. x\n2. y\n\nname       n\nlong name  1\n\n&"
+    for page in ("<head><title>t</title><p>Hello", "<head><meta><style>a</style>\n Hello", "<html><head><script>a</script><b>Hel</b>lo", "<head><title>t</title><img>Hello"):
+        assert html_text.page_text(page) == "Hello"
     assert html_text.page_text(None) == html_text.page_text("") == ""
 
 
