@@ -16,7 +16,14 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-HIDDEN = set("head script style template noscript iframe object svg math audio video canvas datalist".split())
+HIDDEN = set("head title script style template noscript iframe object audio video canvas datalist".split())
+DRAWN = {"svg", "math"}
+UNDRAWN = set("desc metadata defs annotation annotation-xml".split())
+"""Hidden within drawings and formulas."""
+LABELS = {"text", "mtd"}
+"""Set apart by a blank within drawings and formulas."""
+HTML_WITHIN = set("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+"""Elements of drawings and formulas that hold HTML again."""
 IN_HEAD = set("title meta link base style script noscript template".split())
 """Any other element, and any text, ends a head that markup leaves open."""
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -125,13 +132,19 @@ class PageText(HTMLParser):
             self._close(*IMPLIED[tag])
         top = self._open[-1]
         given = dict(attrs)
-        hidden = top.hidden or tag in HIDDEN or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style") or ""))
+        hidden = top.hidden or tag in HIDDEN or tag in UNDRAWN and self._drawn() or "hidden" in given or bool(_NOT_SHOWN.search(given.get("style") or ""))
         if tag == "tr" and (table := self._near({"table"})):
             table.rows.append([])
+        if tag in LABELS and not hidden and self._drawn():
+            top.parts.append(" ")
         self._open.append(Element(tag, hidden, [] if tag in BLOCKS or hidden and not top.hidden else top.parts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only drawings, formulas and their elements can close themselves; HTML ignores the slash."""
+        closed = tag not in VOID and (tag in DRAWN or self._drawn())
         self.handle_starttag(tag, attrs)
+        if closed:
+            self._finish(self._open.pop())
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, set() if tag in FENCES or tag in ("tr", "tbody", "thead", "tfoot", "body", "html") else FENCES)
@@ -160,7 +173,14 @@ class PageText(HTMLParser):
     def _near(self, tags: set[str]) -> Element | None:
         return next((x for x in reversed(self._open) if x.tag in tags), None)
 
+    def _drawn(self) -> bool:
+        """Whether the next element belongs to a drawing or formula."""
+        around = self._near(DRAWN | HTML_WITHIN)
+        return around is not None and around.tag in DRAWN
+
     def _finish(self, e: Element) -> None:
+        if e.tag in LABELS and not e.hidden and self._drawn():
+            e.parts.append(" ")
         if e.hidden or e.tag not in BLOCKS:
             return
         table = self._near({"table"})

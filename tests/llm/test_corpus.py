@@ -192,6 +192,11 @@ def test_pages():
     assert html_text.page_text(page) == "One\n\nTwo b\nc\n\n1. x\n2. y\n\nname       n\nlong name  1\n\n&"
     for page in ("<head><title>t</title><p>Hello", "<head><meta><style>a</style>\n Hello", "<html><head><script>a</script><b>Hel</b>lo", "<head><title>t</title><img>Hello"):
         assert html_text.page_text(page) == "Hello"
+    drawing = '<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d="M0"/><text>one</text><text>two</text></svg>'
+    assert html_text.page_text(f"<p>See {drawing}there") == "See one two there"
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mspace/><mn>1</mn></mrow><annotation>no</annotation></semantics></math>"
+    assert html_text.page_text(f"<p>If {formula}, stop") == "If x=1, stop"
+    assert html_text.page_text("<div>a <svg hidden/>b <svg><defs/><text>c</text></svg></div>d") == "a b c\nd"
     assert html_text.page_text(None) == html_text.page_text("") == ""
 
 
