@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandline.llm import byte_pairs, credentials, decontaminate, doubling, fingerprints, html_text, interpolation, jaccard_join, languages, repeated_bytes
+from demandline.llm import byte_pairs, credentials, decontaminate, doubling, fingerprints, html_text, interpolation, jaccard_join, languages, repeated_bytes, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -68,3 +68,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document under a language model of the corpus."""
     return interpolation.score_report(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learned from ``labels``; one fold in three is held out."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
