@@ -110,6 +110,13 @@ def demand_forecast(
         )
     else:
         seeds = production.seeded_production(resb, as_of, months)
+    return fill_months(seeds, t, as_of, run_ts, months, combine)
+
+
+def fill_months(
+    seeds: DataFrame, t: sales.SalesTables, as_of: date, run_ts: datetime, months: int = 18, combine: str = "overwrite"
+) -> DataFrame:
+    """The wide forecast of the keys in ``seeds``, which with ``combine="sum"`` also holds their production as ``p0`` ..."""
     sw = sales_wide(t, as_of, months).select(
         *FORECAST_KEY, *[F.col(month_column(n)).alias(f"s{n}") for n in range(months + 1)]
     )
