@@ -15,7 +15,7 @@ from demandline.functions import calendar as cal
 from demandline.operators import forecast, production, quality, sales
 from demandline.params import EXTRACT_RUN, PlanningRun
 from demandline.schemas import FORECAST_KEY, QTY, month_column, month_label
-from demandline.sources import sinks
+from demandline.sources import parts, sinks
 from demandline.sources.tables import Extract
 
 FORECAST_INPUTS = ("resb", "vbak", "vbap", "vbup", "vbep", "lips", "likp")
@@ -54,39 +54,19 @@ def demand_forecast_short_horizon(spark: SparkSession, folder: str, run: Plannin
 
 
 def forecast_merge_refresh(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
-    """Merge the recomputed forecast into the stored one by key.
-
-    Changed and new keys are upserted and keys no longer seeded are deleted;
-    the merge commits as one snapshot.
-    """
-    x = Extract(spark, folder)
-    table = sinks.SnapshotTable(spark, sinks.table_root(spark, "demand_forecast_merged"))
-    new = compute_forecast(spark, folder, run)
-    return merge_forecast(table, new, x.input_paths(*FORECAST_INPUTS))
+    """Merge the recomputed forecast into the stored one, writing only the parts in which a key changed."""
+    table = parts.PartedTable(spark, f"{sinks.work_dir(spark)}/tables/demand_forecast_parts/{run.months}", FORECAST_KEY)
+    return merge_forecast(table, compute_forecast(spark, folder, run), run, Extract(spark, folder).input_paths(*FORECAST_INPUTS))
 
 
-def merge_forecast(table: sinks.SnapshotTable, new: DataFrame, inputs=()) -> DataFrame:
-    """Merge a recomputed forecast into a stored forecast table.
+def merge_forecast(table: parts.PartedTable, new: DataFrame, run: PlanningRun, inputs=()) -> DataFrame:
+    """Make ``table`` hold the forecast ``new`` and return its contents.
 
-    The recomputed rows are read twice (to find changed keys and to take their
-    rows), so they are first materialised once with a reliable checkpoint in
-    the session's shared checkpoint folder; that also cuts the lineage, so a
-    lost executor does not rerun the whole forecast.
+    Keys that are no longer seeded go, new ones come, and changed cells are updated. The load
+    time is one for the whole table, so it is set when the table is read and changes no part.
     """
-    if not table.exists():
-        return sinks.merge_by_key(table, new, FORECAST_KEY, inputs=inputs)
-    sinks.work_dir(new.sparkSession)
-    new = new.checkpoint()
-    old = table.read()
-    changes = sinks.merge_changes(old, new, FORECAST_KEY)
-    upsert_keys = changes.where(F.col("change").isin("insert", "update"))
-    deletes = changes.where(F.col("change") == "delete")
-    cond = None
-    for k in FORECAST_KEY:
-        c = new[k].eqNullSafe(upsert_keys[k])
-        cond = c if cond is None else cond & c
-    upserts = new.join(upsert_keys, cond, "left_semi")
-    return sinks.merge_by_key(table, upserts, FORECAST_KEY, deletes, inputs)
+    table.refresh(new.drop("TIMESTAMP"), inputs)
+    return table.read().withColumn("TIMESTAMP", forecast.timestamp_literal(run.run_ts))
 
 
 def forecast_long(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN) -> DataFrame:
@@ -115,9 +95,8 @@ def forecast_by_material_month(spark: SparkSession, folder: str, run: PlanningRu
     return totals.drop("month_start", "keys")
 
 
-def top_open_demand_materials(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+def top_open_demand_materials(spark: SparkSession, folder: str, run: PlanningRun = EXTRACT_RUN, top: int = 10) -> DataFrame:
     """Per plant, the materials with the most forecast open demand over the horizon."""
-    run = EXTRACT_RUN
     horizon = sum((F.coalesce(month_column(n), F.lit(0)) for n in range(run.months + 1)), F.lit(0))
     totals = (
         compute_forecast(spark, folder, run).withColumnsRenamed(dict(zip(FORECAST_KEY, forecast.LONG_KEY)))

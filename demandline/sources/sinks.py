@@ -1,4 +1,4 @@
-"""Writing job results: full refresh, new-location writes, merges and quarantine.
+"""Writing job results: full refresh, new-location writes and quarantine.
 
 Plain Parquet folders have no transactions, so a result table here is a folder
 of immutable *snapshots*. Each write creates a new snapshot folder in one Spark
@@ -20,8 +20,7 @@ import time
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SNAPSHOT_PATTERN = re.compile(r"^snapshot=(\d{20})-[0-9a-f]{8}$")
 
@@ -127,70 +126,3 @@ def replace_table(df: DataFrame, target: str, inputs: Iterable[str] = ()) -> Dat
 
 def table_root(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "tables", name)
-
-
-def _key_match(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    cond = None
-    for k in key:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def merge_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """Compare two versions of a keyed table.
-
-    Returns the keys of both with ``change`` = ``insert`` (only in ``new``),
-    ``delete`` (only in ``old``), ``update`` (values differ) or ``same``.
-    Keys and values compare null-safe.
-    """
-    value_cols = [c for c in new.columns if c not in key]
-    o = old.withColumn("_in_old", F.lit(True)).alias("o")
-    n = new.withColumn("_in_new", F.lit(True)).alias("n")
-    same = None
-    for c in value_cols:
-        e = F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-        same = e if same is None else same & e
-    cond = None
-    for k in key:
-        c = F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}"))
-        cond = c if cond is None else cond & c
-    change = (
-        F.when(F.col("_in_old").isNull(), "insert")
-        .when(F.col("_in_new").isNull(), "delete")
-        .when(same, "same")
-        .otherwise("update")
-    )
-    return o.join(n, cond, "full_outer").select(
-        *[F.when(F.col("_in_new"), F.col(f"n.{k}")).otherwise(F.col(f"o.{k}")).alias(k) for k in key],
-        change.alias("change"),
-    )
-
-
-def merge_by_key(
-    table: SnapshotTable,
-    upserts: DataFrame,
-    key: list[str],
-    deletes: DataFrame | None = None,
-    inputs: Iterable[str] = (),
-) -> DataFrame:
-    """Merge into ``table`` by ``key`` and commit the result as one new snapshot.
-
-    Rows of ``upserts`` are inserted or replace the stored row of their key;
-    stored rows whose key is in ``deletes`` are removed; all other stored rows
-    are kept as they are. Keys compare null-safe. The snapshot becomes visible
-    only when its write commits, so an interrupted merge leaves the previous
-    table. Returns the merged table.
-    """
-    spark = upserts.sparkSession
-    if not table.exists():
-        merged = upserts
-    else:
-        old = table.read()
-        touched = upserts.select(*key)
-        if deletes is not None:
-            touched = touched.unionByName(deletes.select(*key))
-        kept = old.join(touched, _key_match(old, touched, key), "left_anti")
-        merged = kept.unionByName(upserts.select(*old.columns))
-    path = table.write(merged, inputs)
-    return spark.read.parquet(path)
