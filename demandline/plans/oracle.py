@@ -20,7 +20,8 @@ FRAGMENT = re.compile(r"\{\{(\w+)\}\}")
 
 
 def expand(text: str) -> str:
-    return FRAGMENT.sub(lambda m: (SQL_DIR / "fragments" / f"{m.group(1)}.sql").read_text().strip(), text)
+    """The statement with its fragments, which may name others."""
+    return FRAGMENT.sub(lambda m: expand((SQL_DIR / "fragments" / f"{m.group(1)}.sql").read_text().strip()), text)
 
 
 def oracle_queries() -> dict[str, str]:
