@@ -21,11 +21,11 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from demandline.params import PlanningRun
-from demandline.plans import balance_jobs, daily_jobs, forecast_jobs
+from demandline.plans import balance_jobs, daily_jobs, forecast_jobs, supply_jobs
 from demandline.sources import sinks
 from demandline.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (forecast_jobs, balance_jobs, daily_jobs, streaming_jobs)
+JOB_MODULES = (forecast_jobs, balance_jobs, daily_jobs, supply_jobs, streaming_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
