@@ -217,23 +217,25 @@ def line_of_balance(lob: DataFrame, as_of: date) -> DataFrame:
 
 def balance_conflicts(lob: DataFrame, as_of: date) -> DataFrame:
     """Days after the planning date whose previous day holds two or more distinct
-    closing balances of the key; empty when the roll-forward is well defined."""
-    days = rolled_days(lob, as_of)
-    rows = (
+    closing balances of the key; empty when the roll-forward is well defined.
+
+    After a conflict the roll-forward goes on with one of the known balances, so every
+    conflict of a key is listed. Rows of one day share their opening balance and so have as many distinct
+    closing balances as distinct steps, which the daily aggregation counts in the same scan.
+    """
+    daily = (
         _future_rows(lob, as_of).where(_key_known())
-        .join(days.select(*DAY_KEY, "opening"), DAY_KEY, "inner")
-        .select(
-            *DAY_KEY,
-            F.when(F.col("day") == 0, F.col("v")).otherwise(F.col("opening") + F.col("net")).alias("z_end"),
-        )
-    )
-    values = rows.groupBy(*DAY_KEY).agg(
-        (F.countDistinct("z_end") + F.max(F.col("z_end").isNull().cast("int"))).alias("values")
+        .groupBy(*DAY_KEY)
+        .agg((F.count_distinct("v") + F.max(F.col("v").isNull().cast("int"))).alias("steps"), F.min("v").alias("step"))
+        .withColumn("day", _day(as_of))
     )
-    shifted = values.where(F.col("values") >= 2).select(
-        *KEY, F.date_add("z_date", 1).alias("z_date"), F.col("values").cast("long").alias("values")
+    by_day = Window.partitionBy(*KEY).orderBy("day")
+    known = (F.col("day") == 0) | (F.count("step").over(by_day.rangeBetween(Window.unboundedPreceding, -1)) == F.col("day"))
+    closings = daily.withColumn("closings", F.when(known, F.col("steps")).otherwise(1))
+    return (
+        closings.withColumn("values", F.max("closings").over(by_day.rangeBetween(-1, -1)))
+        .where(F.col("values") >= 2).select(*DAY_KEY, F.col("values").cast("long").alias("values"))
     )
-    return shifted.join(days.select(*DAY_KEY), DAY_KEY, "left_semi").select(*DAY_KEY, "values")
 
 
 def balance_days(lob: DataFrame, as_of: date) -> DataFrame:

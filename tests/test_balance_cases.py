@@ -6,7 +6,7 @@ closing balance 999, so 999 in a result means the row was left untouched.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -147,3 +147,13 @@ def test_opening_balance_fails_exactly_where_stored_conflicts_are_listed(spark,
             balance.opening_balance(lob, as_of).collect()
     else:
         balance.opening_balance(lob, as_of).collect()
+
+
+def test_every_conflict_of_a_key_is_listed(spark):
+    """After a first conflict the roll-forward goes on with a known balance; a day of unknown ones ends it."""
+    day = lambda n: date(2024, 1, 15) + timedelta(days=n)
+    flows = [(0, 1), (0, 2), (1, 1), (2, 5), (2, None), (3, 1), (4, None), (5, 1), (5, 2), (6, 1)]
+    rows = [("M", "P", day(n), Decimal(9), Decimal(f) if f else None, Decimal(0), Decimal(0), Decimal(0), None, None) for n, f in flows]
+    lob = spark.createDataFrame(rows, schemas.LOB_DAYS)
+    got = balance.balance_conflicts(lob, day(0)).orderBy("z_date").collect()
+    assert [(r["z_date"], r["values"]) for r in got] == [(day(1), 2), (day(3), 2)]
