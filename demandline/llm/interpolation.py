@@ -87,11 +87,11 @@ def _size(docs: DataFrame) -> tuple[int, int]:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens = Tokens.read(batch)
-            yield from tally.request(0, 64, *tally.distinct(tokens.code[tokens.learned]), np.uint32).to_batches()
+            yield from tally.request(0, 64, *tally.distinct(tokens.code[tokens.learned]), np.uint64).to_batches()
 
     def add(table: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate([tally.unpack(x.as_py(), np.uint64) for x in table["keys"]]))
-        count = sum(int(tally.unpack(x.as_py(), np.uint32).sum()) for x in table["counts"])
+        count = sum(int(tally.unpack(x.as_py(), np.uint64).sum()) for x in table["counts"])
         return pa.table({"tokens": [count], "words": [1 + int((keys[1:] != keys[:-1]).sum())]})
 
     found = docs.where("learned").select("text", "learned").mapInArrow(ask, tally.ROWS).groupBy("bucket").applyInArrow(add, "tokens bigint, words bigint")
@@ -121,14 +121,14 @@ def score(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str =
     def ask_words(shard: int, rows: pa.Table, _: pa.Table) -> pa.Table:
         tokens = Tokens.read(rows)
         words, count, _ = _ask(tokens.code, tokens.learned)
-        return tally.request(shard, shards, words, count, np.uint32)
+        return tally.request(shard, shards, words, count, np.uint64)
 
     def ask_pairs(shard: int, rows: pa.Table, got: pa.Table) -> pa.Table:
         tokens = Tokens.read(rows)
         words, _, _ = _ask(tokens.code, tokens.learned)
-        count = tally.answers(got, len(words), np.uint32)
+        count = tally.answers(got, len(words), np.uint64)
         found, times, _ = _ask(pair_keys(tokens), tokens.learned)
-        return tally.request(shard, shards, found, times, np.uint32, tally.pack(count))
+        return tally.request(shard, shards, found, times, np.uint64, tally.pack(count))
 
     def estimates(tokens: Tokens, count: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: how often it, its context, and both together were seen."""
@@ -139,8 +139,8 @@ def score(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str =
 
     def ask_cells(shard: int, rows: pa.Table, got: pa.Table) -> pa.Table:
         tokens = Tokens.read(rows)
-        count = tally.unpack(tally.note(got), np.uint32)
-        pair = tally.all_answers(got, np.uint32)
+        count = tally.unpack(tally.note(got), np.uint64)
+        pair = tally.all_answers(got, np.uint64)
         word, seen, together = (x[tokens.learned] for x in estimates(tokens, count, pair))
         # Without the word itself, its context was seen once less.
         both = _level((together - 1) / np.maximum(seen - 1, 1))
@@ -153,8 +153,8 @@ def score(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str =
     def judge(_: int, rows: pa.Table, got: pa.Table) -> pa.Table:
         tokens = Tokens.read(rows)
         noted = tally.note(got)
-        split = 8 + 4 * int(np.frombuffer(noted[:8], np.int64)[0])
-        count, pair = tally.unpack(noted[8:split], np.uint32), tally.unpack(noted[split:], np.uint32)
+        split = 8 + 8 * int(np.frombuffer(noted[:8], np.int64)[0])
+        count, pair = tally.unpack(noted[8:split], np.uint64), tally.unpack(noted[split:], np.uint64)
         weights = learn_weights(tally.answers(got, cells, np.uint64)[cell_of].reshape(BUCKETS, LEVELS, LEVELS).astype(float), vocabulary)
         word, seen, together = estimates(tokens, count, pair)
         weight = weights[_bucket(seen)]

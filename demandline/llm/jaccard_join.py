@@ -92,14 +92,14 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     column = np.cumsum(np.concatenate([[False], joined[1:] != joined[:-1]]))
     often = np.bincount(column) > 1
     joined, owner, column = joined[often[column]], owner[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
-    overlap = np.zeros((len(rows[0]), len(rows[1])), np.float32)
+    overlap = np.zeros((len(rows[0]), len(rows[1])), np.int64)
     width = int(column[-1]) + 1 if len(column) else 0
     for low in range(0, width, max(1, -(-width // FRAGMENTS))):
         high = min(width, low + max(1, -(-width // FRAGMENTS)))
         part = slice(*np.searchsorted(column, [low, high]))
         present = np.zeros((len(sets), high - low), np.float32)
         present[owner[part], column[part] - low] = 1
-        overlap += present[rows[0]] @ present[rows[1]].T
+        overlap += (present[rows[0]] @ present[rows[1]].T).astype(np.int64)
     union = n[rows[0]][:, None] + n[rows[1]][None, :] - overlap
     a, b = np.nonzero(100 * overlap >= percent * union)
     root = list(range(len(sets)))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from demandline.llm import byte_pairs, credentials, decontaminate, doubling, fingerprints, html_text, interpolation, jaccard_join, languages, repeated_bytes, reports
+from demandline.llm import byte_pairs, credentials, decontaminate, doubling, fingerprints, html_text, interpolation, jaccard_join, languages, repeated_bytes, reports, tally
 from demandline.llm.suffix_order import suffix_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -187,6 +191,37 @@ def test_fingerprints_follow_edits(spark):
     assert all(got[i]["near_edited"] > 0.35 > got[i]["near_next"] for i in range(8))
 
 
+@pytest.mark.parametrize("kind, ids", [("string", list("dcba")), ("smallint", [4, 3, 2, 1]), ("bigint", [None] * 4), ("bigint", [None, None, 7, 7]), ("date", [date(2024, 1, i) for i in (4, 3, 2, 1)])])
+def test_every_document_has_a_follower_whatever_its_id(spark, monkeypatch, kind, ids):
+    """With tiny shards, so that ids are dealt to ranges."""
+    monkeypatch.setattr(fingerprints, "SHARD_BYTES", 10)
+    df = spark.createDataFrame([(i, f"text {n} of four") for n, i in enumerate(ids)], f"doc_id {kind}, text string")
+    got = fingerprints.edit_report(df).collect()
+    assert Counter(r["doc_id"] for r in got) == Counter(ids)
+    if len(set(ids)) == 4:  # all ordered: each copy ends like the next document begins
+        texts = [t for _, t in sorted(zip(ids, (f"text {n} of four" for n in range(4))))]
+        want = [t[: len(t) - len(t) // 4] + texts[(k + 1) % 4][: len(t) // 4] for k, t in enumerate(texts)]
+        assert [r["edited_sha256"] for r in sorted(got, key=lambda r: r["doc_id"])] == [hashlib.sha256(t.encode()).hexdigest() for t in want]
+
+
+def test_unrelated_long_texts_are_less_alike_than_edited_ones():
+    rng = random.Random(8)
+    for words in (150, 15_000, 150_000):
+        one, two = (prose(rng, words, "etaoinshrdlu") for _ in range(2))
+        edited = one[: len(one) * 3 // 4] + two[: len(one) // 4]
+        prints = fingerprints.fingerprints(pa.array([one, two, edited, one]))
+        assert prints[0] == prints[3]
+        assert fingerprints.likeness(prints[0], prints[1]) < 0.25 < 0.45 < fingerprints.likeness(prints[0], prints[2])
+
+
+def test_word_counts_beyond_32_bits_are_added_up(spark):
+    """Counts as a very large corpus would have them, from two shards."""
+    keys = np.array([5], np.uint64)
+    asked = [tally.request(shard, 2, keys, np.array([3 << 32], np.int64), np.uint64).to_pylist() for shard in (0, 1)]
+    got = tally.totals(spark.createDataFrame([tuple(r.values()) for r in asked[0] + asked[1]], tally.ROWS)).toArrow()
+    assert tally.all_answers(got.filter(pc.equal(got["shard"], 0)), np.uint64).tolist() == [6 << 32]
+
+
 def test_pages():
     page = "<head><title>t</title></head><p>One<p>Two <b>b</b><br>c<i hidden>no</i><ol><li>x<li>y</ol><table><tr><th>name<th>n<tr><td>long name<td>1</table>&amp;"
     assert html_text.page_text(page) == "One\n\nTwo b\nc\n\n1. x\n2. y\n\nname       n\nlong name  1\n\n&"
@@ -230,3 +265,18 @@ def test_pipeline_stages_keep_clean_rows_without_an_id(spark, tmp_path):
     assert as_counter(corpus_pipeline.with_language(spark, docs, str(tmp_path)), "text") == Counter((t,) for _, t, _ in rows[:4])
     secret = spark.createDataFrame([(1, "x token=abcdef12 y", 18), (2, None, None)], "doc_id int, text string, n_chars int")
     assert [tuple(r) for r in corpus_pipeline.without_secrets(spark, secret, "").orderBy("doc_id").collect()] == [(1, "x [secret] y", 12), (2, None, None)]
+
+
+def test_pipeline_keeps_one_row_of_each_group_and_unique_texts_that_share_an_id(spark):
+    rng = random.Random(7)
+    copied, unique, other = (prose(rng, 40) for _ in range(3))
+    rows = [(1, copied, "x"), (2, copied, "y"), (2, unique, "y"), (None, copied, "z"), (5, other, "a"), (5, other, "a"), (6, None, "b"), (7, "", "c"), (None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, extra string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert as_counter(kept, "doc_id", "text") == Counter([(1, copied), (2, unique), (5, other), (6, None), (7, ""), (None, None)])
+
+
+def test_pipeline_without_labels_keeps_every_text_with_letters(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id int, text string, lang string")
+    assert as_counter(corpus_pipeline.with_language(spark, docs, ""), "doc_id") == Counter([(1,), (2,)])
