@@ -12,21 +12,37 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from demandline.llm import byte_pairs, credentials, decontaminate, jaccard_join, languages
-from demandline.llm.graph import shared_folder
+from demandline.llm.graph import saved, shared_folder
 from demandline.llm.reports import rank_file
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told, learned from the labelled ones; ``lang`` keeps its value."""
-    found = languages.identify(docs, languages.learn(docs, F.lit(True)))
+    """Documents whose language can be told, learned from the labelled ones; ``lang`` keeps its value.
+
+    Where no document is labelled there is no language to tell, and every text with a letter stays.
+    """
+    model = languages.learn(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.identify(docs, model)
     return found.where(F.col("lang_pred") != languages.UNDETERMINED).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Documents without an id stay."""
-    groups = jaccard_join.similar_groups(docs)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or one without an id if no row has any.
+
+    Rows are told apart by their id and their text, so a text that shares its id with a copy stays. Of equal
+    rows one stays, except of rows without words.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("code"))
+    row = row.cast(f"struct<unnamed: boolean, doc_id: {docs.schema['doc_id'].dataType.simpleString()}, code: bigint>")  # all fields nullable, as Arrow's
+    groups = jaccard_join.similar_groups(docs.select(row.alias("row"), "text"), doc_id="row").where("n_shingles > 0")
+    copied = ~F.col("doc_id").eqNullSafe(F.col("component_id"))
+    marked = groups.groupBy("doc_id").agg(F.max(copied).alias("copied"), F.count("*").alias("times")).where("copied or times > 1")
+    marked = saved(marked.select(F.col("doc_id.doc_id").alias("marked_id"), F.col("doc_id.code").alias("marked_code"), "copied"))
+    same = F.col("doc_id").eqNullSafe(F.col("marked_id")) & (F.xxhash64("text") == F.col("marked_code"))
+    repeated = docs.join(marked.where("not copied"), same).dropDuplicates(["marked_id", "marked_code"])
+    return docs.join(marked, same, "left_anti").unionByName(repeated.select(docs.columns))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
