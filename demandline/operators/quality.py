@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandline.functions import calendar as cal
+from demandline.functions.joins import sorted_side
 from demandline.functions.quantities import qty, zero_qty
 from demandline.operators import sales
 
@@ -59,7 +60,7 @@ def duplicate_delivery_headers(likp: DataFrame, lips: DataFrame) -> DataFrame:
 def orphan_delivery_lines(lips: DataFrame, likp: DataFrame) -> DataFrame:
     """Delivery lines whose delivery has no header (they never reduce open sales)."""
     return lips.select("vbeln", "posnr", "vgbel", "vgpos", "lfimg").join(
-        likp.select("vbeln"), "vbeln", "left_anti"
+        sorted_side(likp.select("vbeln")), "vbeln", "left_anti"
     )
 
 
@@ -69,8 +70,8 @@ def orphan_sales_items(vbak: DataFrame, vbap: DataFrame, vbup: DataFrame) -> Dat
     status = vbup.select("vbeln", "posnr").distinct().withColumn("_s", F.lit(True))
     items = vbap.select("vbeln", "posnr").distinct()
     return (
-        items.join(headers, "vbeln", "left")
-        .join(status, ["vbeln", "posnr"], "left")
+        items.join(sorted_side(headers), "vbeln", "left")
+        .join(sorted_side(status), ["vbeln", "posnr"], "left")
         .select(
             "vbeln", "posnr",
             F.col("_h").isNull().alias("missing_header"),

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandline.functions.joins import sorted_side
 from demandline.functions.quantities import qty, zero_qty
 from demandline.operators import balance, production, sales
 from demandline.operators.sales import ITEM, SalesTables
@@ -30,7 +31,7 @@ def item_deliveries(lips: DataFrame, likp: DataFrame) -> DataFrame:
     """Delivery lines whose delivery has a header, each line and header once: order item, quantity and goods issue date."""
     headers = likp.select("vbeln", "wadat_ist").distinct()
     lines = lips.select("vbeln", "posnr", "vgbel", "vgpos", "lfimg").distinct()
-    return lines.join(headers, "vbeln").select(
+    return lines.join(sorted_side(headers), "vbeln").select(
         F.col("vgbel").alias("vbeln"), F.col("vgpos").alias("posnr"), F.coalesce("lfimg", zero_qty()).alias("lfimg"), "wadat_ist"
     )
 
