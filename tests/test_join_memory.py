@@ -23,6 +23,7 @@ def tables(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     lambda t: sales.open_schedule_lines(t.vbak, t.vbap, t.vbup, t.vbep),
+    lambda t: sales.schedule_line_month_buckets(t.vbak, t.vbap, t.vbup, t.vbep, AS_OF),
     lambda t: sales.overdue_schedule_lines(t.vbak, t.vbap, t.vbup, t.vbep, AS_OF),
     lambda t: sales.open_schedule_lines(t.vbak, t.vbap, t.vbup, t.vbep, keep_multiplicity=False),
     lambda t: sales.delivery_lines(t.lips, t.likp),
@@ -30,7 +31,7 @@ def tables(spark, tmp_path_factory):
     lambda t: quality.orphan_delivery_lines(t.lips, t.likp),
     lambda t: quality.orphan_sales_items(t.vbak, t.vbap, t.vbup),
     lambda t: supply.item_deliveries(t.lips, t.likp),
-], ids=["open lines", "overdue lines", "distinct lines", "deliveries", "delivered", "orphan deliveries", "orphan items", "item deliveries"])
+], ids=["open lines", "month buckets", "overdue lines", "distinct lines", "deliveries", "delivered", "orphan deliveries", "orphan items", "item deliveries"])
 def test_no_table_is_copied_whole_to_every_executor(tables, job):
     plan = job(tables)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
