@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandline.functions import calendar as cal
 from demandline.functions.quantities import qty, zero_qty
-from demandline.operators.forecast import LONG_KEY, forecast_long
+from demandline.operators.forecast import LONG_KEY
 from demandline.schemas import FORECAST_KEY, month_column
 
 
@@ -18,25 +20,37 @@ def forecast_changes(old: DataFrame, old_date: date, new: DataFrame, new_date: d
 
     A current month also holds what is overdue. So for the first common month the cells of each forecast
     up to that month are added up. A key that one forecast lacks counts as 0 there. The
-    forecasts are stacked and grouped, so null key parts match and no join is needed.
+    forecasts, which hold a key once, meet as wide rows in a join where null key parts match; only then do
+    months become rows. So a task sorts one row a key, and never holds a key's months apart.
     """
     first = cal.month_start(max(old_date, new_date))
     last = cal.bucket_month_start(min(old_date, new_date), months)
+    common = [m for n in range(months + 1) if (m := cal.bucket_month_start(first, n)) <= last] or [first]
 
-    def cells(wide: DataFrame, as_of: date, current: bool) -> DataFrame:
-        rows = forecast_long(wide, as_of, months).where(F.col("month_start") <= F.lit(last))
-        return rows.select(
-            *LONG_KEY, F.greatest("month_start", F.lit(first)).alias("month_start"),
-            (zero_qty() if current else F.col("quantity")).alias("previous"),
-            (F.col("quantity") if current else zero_qty()).alias("current"),
-            F.lit(current).alias("is_new"),
+    def side(wide: DataFrame, as_of: date, name: str) -> DataFrame:
+        def cell(month: date) -> Column:
+            buckets = [n for n in range(months + 1) if (m := cal.bucket_month_start(as_of, n)) <= last and max(m, first) == month]
+            return qty(sum((F.coalesce(month_column(n), zero_qty()) for n in buckets), zero_qty()))
+
+        return wide.select(
+            *[F.col(a).alias(f"{name}_{b}") for a, b in zip(FORECAST_KEY, LONG_KEY)],
+            F.array(*[cell(m) for m in common]).alias(name),
         )
 
-    status = F.when(~F.max("is_new"), "removed").when(F.min("is_new"), "added").otherwise("kept")
+    same_key = reduce(and_, [F.col(f"previous_{k}").eqNullSafe(F.col(f"current_{k}")) for k in LONG_KEY])
+    nothing = F.array(*[zero_qty() for _ in common])
+    status = F.when(F.col("current").isNull(), "removed").when(F.col("previous").isNull(), "added").otherwise("kept")
+    cells = F.arrays_zip(
+        F.array(*[F.lit(m) for m in common]).alias("month_start"),
+        F.coalesce("previous", nothing).alias("previous"),
+        F.coalesce("current", nothing).alias("current"),
+    )
     return (
-        cells(old, old_date, False).unionByName(cells(new, new_date, True))
-        .groupBy(*LONG_KEY, "month_start")
-        .agg(qty(F.sum("previous")).alias("previous"), qty(F.sum("current")).alias("current"), status.alias("key_status"))
+        side(old, old_date, "previous").join(side(new, new_date, "current"), same_key, "full")
+        .select(
+            *[F.coalesce(f"previous_{k}", f"current_{k}").alias(k) for k in LONG_KEY],
+            status.alias("key_status"), F.inline(cells).alias("month_start", "previous", "current"),
+        )
         .where(F.col("previous") != F.col("current"))
         .select(*LONG_KEY, "month_start", "previous", "current", qty(F.col("current") - F.col("previous")).alias("change"), "key_status")
     )

@@ -5,11 +5,13 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from demandline.operators import comparison, forecast
 from demandline.plans import daily_jobs
+from demandline.schemas import FORECAST_KEY, month_column
 from demandline.sources import named
 from demandline.sources.tables import Extract, SchemaMismatch
 
@@ -70,3 +72,22 @@ def test_a_forecast_compared_with_itself_has_no_changes(spark, sf001):
     run = daily_jobs.at_six(date(2025, 6, 15))
     wide = forecast.demand_forecast(x.resb, x.sales_tables(), run.as_of, run.run_ts)
     assert comparison.forecast_changes(wide, run.as_of, wide, run.as_of).count() == 0
+
+
+def test_changes_are_found_before_months_become_rows(spark):
+    columns = [*FORECAST_KEY, *[month_column(n) for n in range(3)]]
+    forecast_of = lambda *rows: spark.createDataFrame(
+        [(*key, *map(Decimal, cells)) for key, cells in rows], ", ".join(f"`{c}` {'string' if c in FORECAST_KEY else 'decimal(18,3)'}" for c in columns)
+    )
+    old = forecast_of((("P", "A", None), (1, 2, 3)), (("P", "B", "T"), (0, 0, 4)), (("P", "C", "T"), (5, 0, 0)))
+    new = forecast_of((("P", "A", None), (3, 7, 9)), (("P", "C", "T"), (4, 0, 8)), (("P", "D", "T"), (0, 6, 1)))
+    got = comparison.forecast_changes(old, date(2025, 5, 15), new, date(2025, 6, 15), 2)
+    june, july = date(2025, 6, 1), date(2025, 7, 1)
+    assert {(r.material, r.demand_type, r.month_start, int(r.previous), int(r.current), int(r.change), r.key_status) for r in got.collect()} == {
+        ("A", None, july, 3, 7, 4, "kept"),
+        ("B", "T", july, 4, 0, -4, "removed"),
+        ("C", "T", june, 5, 4, -1, "kept"),
+        ("D", "T", july, 0, 6, 6, "added"),
+    }
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.index("Generate") < plan.index("Join")
